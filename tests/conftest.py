@@ -7,6 +7,10 @@ from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 import tempfile
 
 import pytest
