@@ -30,6 +30,8 @@ _SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# Valid JSON text whose first non-blank character is a brace is an object.
+_JSON_OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 # Payload key -> column name, and the type family each key accepts.
 _KEY_TO_COLUMN = {key: name for name, key, _ in S.DECLARED_FIELDS}
@@ -37,36 +39,36 @@ _TEXT_KEYS = {"run_title", "run_file", "large_category", "medium_category"}
 _SECONDS_KEYS = {"_datetime", "stored_time"}
 
 
-def _path(key: str) -> Column:
-    return F.lit(f'$["{key}"]')
-
-
 def parse_payload(value: Column) -> Column:
     """Parse JSON text to a variant; null for invalid JSON or repeated keys."""
     return F.try_parse_json(value)
 
 
-def _is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-
+def _field_columns(i: int) -> tuple[str, str, str]:
+    return f"__item{i}", f"__kind{i}", f"__text{i}"
 
-def _field(variant: Column, key: str) -> tuple[Column, Column, Column]:
-    """(present, json type name, text) of one top-level key."""
-    item = F.try_variant_get(variant, f'$["{key}"]', "variant")
-    kind = F.schema_of_variant(item)
-    present = kind.isNotNull() & (kind != F.lit("VOID"))
-    text = F.try_variant_get(item, "$", "string")
-    return present, kind, text
 
+def _validated(kind: Column, text: Column, key: str) -> tuple[Column, Column]:
+    """(well formed, typed value) of one present payload key."""
+    if key in _TEXT_KEYS:
+        return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), text
+    if key in _SECONDS_KEYS:
+        return _date_value(kind, text, _SECONDS_TEXT)
+    if key == "@timestamp":
+        return _date_value(kind, text, _MILLIS_TEXT)
+    val = coerce_int(kind, text)
+    return val.isNotNull(), val
 
-def _text_value(kind: Column, text: Column) -> tuple[Column, Column]:
-    ok = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return ok, text
 
+def _date_value(kind: Column, text: Column, pattern: str) -> tuple[Column, Column]:
+    """A date string of exactly the declared shape, read as UTC.
 
-def _date_value(kind: Column, text: Column, pattern: str, fmt: str) -> tuple[Column, Column]:
+    Once the shape is checked, Spark's native string-to-timestamp cast reads
+    it like the declared format, and returns null for impossible dates such
+    as 30 February or hour 24.
+    """
     shaped = (kind == F.lit("STRING")) & text.rlike(pattern)
-    parsed = F.when(shaped, F.try_to_timestamp(text, F.lit(fmt)))
+    parsed = F.when(shaped, text.try_cast("timestamp"))
     return parsed.isNotNull(), parsed
 
 
@@ -89,44 +91,50 @@ def coerce_int(kind: Column, text: Column) -> Column:
     return F.coalesce(from_text, from_exponent)
 
 
-def decode_payload(value: Column) -> Column:
-    """One struct with the typed declared fields and ``reject_reason``.
+def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds the declared columns and ``reject_reason`` decoded from ``value``.
 
-    ``reject_reason`` is null for an accepted payload.  The typed fields are
-    meaningful only when it is null.
+    ``reject_reason`` is null for an accepted payload; the typed fields are
+    meaningful only then.  The work is split into successive projections so
+    that the payload is parsed once and each key is looked up once per
+    record.
     """
-    variant = parse_payload(value)
-    is_object = _is_object(variant)
+    keep = df.columns
+    parsed = df.withColumn("__variant", parse_payload(F.col(value))).withColumn(
+        "__object", F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & F.col("__variant").isNotNull()
+    )
+    items = parsed.select(
+        "*",
+        *[
+            F.try_variant_get("__variant", f'$["{key}"]', "variant").alias(_field_columns(i)[0])
+            for i, key in enumerate(S.VALIDATION_ORDER)
+        ],
+    ).drop("__variant")
+    described = items.select(
+        *keep,
+        "__object",
+        *[
+            col
+            for i in range(len(S.VALIDATION_ORDER))
+            for col in (
+                F.schema_of_variant(_field_columns(i)[0]).alias(_field_columns(i)[1]),
+                F.try_variant_get(_field_columns(i)[0], "$", "string").alias(_field_columns(i)[2]),
+            )
+        ],
+    )
     typed: dict[str, Column] = {}
-    failures: list[tuple[str, Column]] = []
-    for key in S.VALIDATION_ORDER:
-        present, kind, text = _field(variant, key)
-        if key in _TEXT_KEYS:
-            ok, val = _text_value(kind, text)
-        elif key in _SECONDS_KEYS:
-            ok, val = _date_value(kind, text, _SECONDS_TEXT, S.SECONDS_FORMAT)
-        elif key == "@timestamp":
-            ok, val = _date_value(kind, text, _MILLIS_TEXT, S.MILLIS_FORMAT)
-        else:  # run_sec
-            val = coerce_int(kind, text)
-            ok = val.isNotNull()
+    reason = F.when(~F.col("__object"), F.lit("json"))
+    for i, key in enumerate(S.VALIDATION_ORDER):
+        _, kind_name, text_name = _field_columns(i)
+        kind, text = F.col(kind_name), F.col(text_name)
+        present = kind.isNotNull() & (kind != F.lit("VOID"))
+        ok, val = _validated(kind, text, key)
         typed[_KEY_TO_COLUMN[key]] = F.when(present, val)
-        failures.append((key, present & ~F.coalesce(ok, F.lit(False))))
-
-    reason = F.when(~is_object, F.lit("json"))
-    for key, failed in failures:
-        reason = reason.when(failed, F.lit(key))
-    fields = [typed[name].cast(dtype).alias(name) for name, _, dtype in S.DECLARED_FIELDS]
-    return F.struct(*fields, reason.alias("reject_reason"))
-
-
-def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the declared columns and ``reject_reason`` decoded from ``value``."""
-    decoded = df.withColumn("__decoded", decode_payload(F.col(value)))
-    return decoded.select(
-        *df.columns,
-        *[F.col(f"__decoded.{c}").alias(c) for c in S.DECLARED_COLUMNS],
-        F.col("__decoded.reject_reason").alias("reject_reason"),
+        reason = reason.when(present & ~F.coalesce(ok, F.lit(False)), F.lit(key))
+    return described.select(
+        *keep,
+        *[typed[name].cast(dtype).alias(name) for name, _, dtype in S.DECLARED_FIELDS],
+        reason.alias("reject_reason"),
     )
 
 
