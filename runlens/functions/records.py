@@ -48,6 +48,7 @@ def _field_columns(i: int) -> tuple[str, str, str]:
     return f"__item{i}", f"__kind{i}", f"__text{i}"
 
 
+
 def _validated(kind: Column, text: Column, key: str) -> tuple[Column, Column]:
     """(well formed, typed value) of one present payload key."""
     if key in _TEXT_KEYS:
@@ -95,33 +96,20 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the declared columns and ``reject_reason`` decoded from ``value``.
 
     ``reject_reason`` is null for an accepted payload; the typed fields are
-    meaningful only then.  The work is split into successive projections so
-    that the payload is parsed once and each key is looked up once per
-    record.
+    meaningful only then.  The payload is parsed once, in its own
+    projection; the type and text of each declared key are then read from
+    the parsed value, and a last projection validates and types them.
     """
     keep = df.columns
-    parsed = df.withColumn("__variant", parse_payload(F.col(value))).withColumn(
-        "__object", F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & F.col("__variant").isNotNull()
-    )
-    items = parsed.select(
-        "*",
-        *[
-            F.try_variant_get("__variant", f'$["{key}"]', "variant").alias(_field_columns(i)[0])
-            for i, key in enumerate(S.VALIDATION_ORDER)
-        ],
-    ).drop("__variant")
-    described = items.select(
-        *keep,
-        "__object",
-        *[
-            col
-            for i in range(len(S.VALIDATION_ORDER))
-            for col in (
-                F.schema_of_variant(_field_columns(i)[0]).alias(_field_columns(i)[1]),
-                F.try_variant_get(_field_columns(i)[0], "$", "string").alias(_field_columns(i)[2]),
-            )
-        ],
-    )
+    parsed = df.withColumn("__variant", parse_payload(F.col(value)))
+    looked_up = []
+    for i, key in enumerate(S.VALIDATION_ORDER):
+        _, kind_name, text_name = _field_columns(i)
+        path = f'$["{key}"]'
+        looked_up.append(F.schema_of_variant(F.try_variant_get("__variant", path, "variant")).alias(kind_name))
+        looked_up.append(F.try_variant_get("__variant", path, "string").alias(text_name))
+    is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & F.col("__variant").isNotNull()
+    described = parsed.select(*keep, is_object.alias("__object"), *looked_up)
     typed: dict[str, Column] = {}
     reason = F.when(~F.col("__object"), F.lit("json"))
     for i, key in enumerate(S.VALIDATION_ORDER):

@@ -20,6 +20,7 @@ a restart at any point neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 def ingest_micro_batch(records: DataFrame, batch_id: int, rules_path: str, output: str, quarantine: str) -> None:
     """Processes one micro-batch of distinct records; safe to replay."""
     spark = records.sparkSession
-    records = records.persist()
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored, rejected = ingest_frames(records, read_rules(spark, rules_path))
         batch = F.lit(batch_id).cast("bigint")
@@ -145,10 +146,16 @@ def run_ingest_batch(spark: SparkSession, source: str, rules_path: str, output:
     are replaced as a whole, so a rerun on the same input leaves the same
     tables.
     """
-    records = distinct_records(read_messages(spark, source))
-    stored, rejected = ingest_frames(records, read_rules(spark, rules_path))
-    with_stored_date(stored).write.mode("overwrite").partitionBy(STORED_DATE).parquet(output)
-    rejected.write.mode("overwrite").parquet(quarantine)
+    # The distinct records feed two writes; keeping them on executor disk
+    # avoids a second shuffle and decode, and a lost executor's blocks are
+    # recomputed from the source.
+    records = distinct_records(read_messages(spark, source)).persist(StorageLevel.DISK_ONLY)
+    try:
+        stored, rejected = ingest_frames(records, read_rules(spark, rules_path))
+        with_stored_date(stored).write.mode("overwrite").partitionBy(STORED_DATE).parquet(output)
+        rejected.write.mode("overwrite").parquet(quarantine)
+    finally:
+        records.unpersist()
 
 
 STORED_SCHEMA = T.StructType(
