@@ -71,14 +71,23 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def ingest_frames(records: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows, quarantine rows) for a set of distinct records."""
-    decoded = with_decoded(records, "value").withColumnRenamed("value", "source_doc")
+def decode_records(records: DataFrame) -> DataFrame:
+    """Distinct records with typed fields, ``reject_reason`` and ``source_doc``."""
+    return with_decoded(records, "value").withColumnRenamed("value", "source_doc")
+
+
+def split_decoded(decoded: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored rows, quarantine rows) of decoded records."""
     stored = stamped_records(decoded).withColumn("log_id", record_log_id())
     labelled = label_logs(stored, rules).select(*S.STORED_LOG_COLUMNS)
     return labelled, rejected_records(decoded)
 
 
+def ingest_frames(records: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored rows, quarantine rows) for a set of distinct records."""
+    return split_decoded(decode_records(records), rules)
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -91,14 +100,14 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 def ingest_micro_batch(records: DataFrame, batch_id: int, rules_path: str, output: str, quarantine: str) -> None:
     """Processes one micro-batch of distinct records; safe to replay."""
     spark = records.sparkSession
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored, rejected = ingest_frames(records, read_rules(spark, rules_path))
+        stored, rejected = split_decoded(decoded, read_rules(spark, rules_path))
         batch = F.lit(batch_id).cast("bigint")
         _write_batch(with_stored_date(stored).withColumn(BATCH_COLUMN, batch), output, [STORED_DATE, BATCH_COLUMN])
         _write_batch(rejected.withColumn(BATCH_COLUMN, batch), quarantine, [BATCH_COLUMN])
     finally:
-        records.unpersist()
+        decoded.unpersist()
 
 
 def start_ingest_stream(
@@ -146,16 +155,16 @@ def run_ingest_batch(spark: SparkSession, source: str, rules_path: str, output:
     are replaced as a whole, so a rerun on the same input leaves the same
     tables.
     """
-    # The distinct records feed two writes; keeping them on executor disk
+    # The decoded records feed two writes; keeping them on executor disk
     # avoids a second shuffle and decode, and a lost executor's blocks are
     # recomputed from the source.
-    records = distinct_records(read_messages(spark, source)).persist(StorageLevel.DISK_ONLY)
+    decoded = decode_records(distinct_records(read_messages(spark, source))).persist(StorageLevel.DISK_ONLY)
     try:
-        stored, rejected = ingest_frames(records, read_rules(spark, rules_path))
+        stored, rejected = split_decoded(decoded, read_rules(spark, rules_path))
         with_stored_date(stored).write.mode("overwrite").partitionBy(STORED_DATE).parquet(output)
         rejected.write.mode("overwrite").parquet(quarantine)
     finally:
-        records.unpersist()
+        decoded.unpersist()
 
 
 STORED_SCHEMA = T.StructType(
