@@ -56,15 +56,22 @@ def between(field: str | Column, lo=None, hi=None) -> Column:
     return cond
 
 
+def null_safe(predicate: Column) -> Column:
+    """A hand-written predicate made null-free: null counts as no match."""
+    return F.coalesce(predicate, F.lit(False))
+
+
 def must_not(*predicates: Column) -> Column:
     """Rows matching none of the predicates, including rows lacking the field.
 
-    The predicates are null-free by construction; ``coalesce`` guards
-    predicates a caller wrote by hand.
+    The predicates must be null-free, as every predicate of this module is
+    (wrap others in :func:`null_safe`).  Negating them directly keeps the
+    result a plain boolean expression that Parquet accepts as a pushed
+    filter, for example ``run_title IS NULL OR NOT run_title IN (...)``.
     """
     keep = match_all()
     for p in predicates:
-        keep = keep & ~F.coalesce(p, F.lit(False))
+        keep = keep & ~p
     return keep
 
 

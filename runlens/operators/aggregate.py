@@ -62,14 +62,16 @@ def hit_count(df: DataFrame, where: Column) -> DataFrame:
     return df.where(where).agg(F.count(F.lit(1)).alias("total"))
 
 
-def other_doc_count(buckets: DataFrame, key: str, size: int = 10) -> DataFrame:
-    """Rows in the buckets that a top-``size`` cut by count leaves out.
+def other_doc_count(df: DataFrame, key: str, size: int = 10) -> DataFrame:
+    """Rows of ``df`` in the ``key`` buckets that a top-``size`` cut by count leaves out.
 
-    All bucket counts minus those of the top buckets; both sides reuse the
-    same aggregation, and no global window gathers the buckets in one task.
+    The count of all rows with a non-null key (a plain global count) minus
+    the counts of the top buckets; no global window gathers the buckets in
+    one task.
     """
-    top = top_buckets(buckets, key, size).select((-F.col("doc_count")).alias("n"))
-    every = buckets.select(F.col("doc_count").alias("n"))
+    keyed = df.where(F.col(key).isNotNull())
+    top = top_buckets(term_buckets(keyed, key), key, size).select((-F.col("doc_count")).alias("n"))
+    every = keyed.agg(F.count(F.lit(1)).alias("n"))
     return every.unionByName(top).agg(sum_or_zero("n").alias("other_doc_count"))
 
 

@@ -37,6 +37,29 @@ def search(df: DataFrame, where: Column | None = None, sort: Sequence[Column] |
     return out.limit(size)
 
 
+def newest(df: DataFrame, field: str, size: int = DEFAULT_SIZE, where: Column | None = None, tie_break: str = "log_id") -> DataFrame:
+    """The ``size`` newest rows by ``field`` (nulls last, then ``tie_break``), all columns.
+
+    Two passes so that wide columns are read only near the top: a first
+    job finds the ``size``-th largest non-null ``field`` value from the sort
+    column alone (one value reaches the driver), and the second keeps rows at
+    or above it, a filter Parquet applies to row-group statistics, before
+    the final top-N.  When fewer than ``size`` rows have the field, rows
+    without it belong to the answer and the plain top-N runs instead.
+    """
+    base = df.where(where) if where is not None else df
+    order = newest_first(field, tie_break)
+    if size <= 0:
+        return base.limit(0)
+    present = base.select(field).where(F.col(field).isNotNull())
+    cut = present.orderBy(F.col(field).desc()).limit(size).agg(
+        F.count(F.lit(1)).alias("n"), F.min(field).alias("cut")
+    ).first()
+    if cut is not None and cut["n"] == size:
+        base = base.where(F.col(field) >= F.lit(cut["cut"]))
+    return base.orderBy(*order).limit(size)
+
+
 def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int = DEFAULT_SIZE) -> DataFrame:
     """Page ``page_number`` (from 1) of ``df`` in ``sort`` order, with 1-based ``position``.
 

@@ -76,7 +76,7 @@ def _range_pred():
 def other_doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-window runs in the run-file buckets cut off by the top-ten ranking."""
     window = agg.in_range(_logs(spark, tables_dir).select("run_file", "stored_time"), "stored_time", *_in_rank_range())
-    return agg.other_doc_count(agg.term_buckets(window, "run_file"), "run_file", P.TOP_SIZE)
+    return agg.other_doc_count(window, "run_file", P.TOP_SIZE)
 
 
 def top_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def slowest_runs_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest stored logs by run time, all columns."""
-    return search.search(_logs(spark, tables_dir), sort=search.newest_first("run_time"), size=P.TOP_SIZE)
+    return search.newest(_logs(spark, tables_dir), "run_time", P.TOP_SIZE)
 
 
 def limit_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
