@@ -89,6 +89,7 @@ def _majority(labelled: DataFrame, feature: str) -> DataFrame:
         feature,
         F.col("large_category").alias(f"{feature}_large"),
         F.col("medium_category").alias(f"{feature}_medium"),
+        F.col("n").alias(f"{feature}_support"),
         (F.col("n") / F.col("total")).alias(f"{feature}_confidence"),
     )
 
@@ -114,13 +115,18 @@ def fit_category_model(labelled_logs: DataFrame) -> tuple[DataFrame, DataFrame,
     return by_file, by_title, overall
 
 
-def suggest_categories(logs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    """Suggested categories for ``logs``: by run file, else run title, else overall."""
+def suggest_categories(logs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame], min_support: int = 5) -> DataFrame:
+    """Suggested categories for ``logs``: by run file, else run title, else overall.
+
+    A run file's (or title's) majority pair is used only when it was seen on
+    at least ``min_support`` training logs; thinner evidence backs off to the
+    next, coarser level, which keeps sparse features from overfitting.
+    """
     by_file, by_title, overall = model
     joined = _join_model(logs.select("log_id", "run_file", "run_title"), by_file, "run_file")
     joined = _join_model(joined, by_title, "run_title")
-    has_file = F.col("run_file_large").isNotNull() | F.col("run_file_medium").isNotNull()
-    has_title = F.col("run_title_large").isNotNull() | F.col("run_title_medium").isNotNull()
+    has_file = F.coalesce(F.col("run_file_support") >= min_support, F.lit(False))
+    has_title = F.coalesce(F.col("run_title_support") >= min_support, F.lit(False))
     basis = F.when(has_file, F.lit("run_file")).when(has_title, F.lit("run_title")).otherwise(F.lit("overall"))
 
     def pick(by_file_col: str, by_title_col: str, overall_col: str) -> Column:
