@@ -27,55 +27,108 @@ from runlens.operators.rules import (
 
 _FIRST_ID = -(2**63)
 VERSION_COLUMNS = ["rule_id", "version", "valid_from", "valid_to", "priority", "large_category", "medium_category"]
+_RULE_BODY = ["priority", "large_category", "medium_category", "query"]
+HISTORY_COLUMNS = [
+    "rule_id", "version", "valid_from", "valid_to", *_RULE_BODY, "is_initial", "opened_by", "closed_by",
+]
 
 
-def _events(rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
-    initial = accepted_rules(rules).select(
+def snapshot_versions(rules: DataFrame, start: datetime) -> DataFrame:
+    """Version 1 of every accepted rule of a snapshot, in force from ``start``."""
+    return accepted_rules(rules).select(
         "rule_id",
-        F.lit(start).cast("timestamp").alias("change_time"),
-        F.lit(_FIRST_ID).cast("bigint").alias("change_id"),
-        F.lit("initial").alias("action"),
-        "priority",
-        "large_category",
-        "medium_category",
-        "query",
+        F.lit(1).alias("version"),
+        F.lit(start).cast("timestamp").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        *_RULE_BODY,
+        F.lit(True).alias("is_initial"),
+        F.lit(_FIRST_ID).cast("bigint").alias("opened_by"),
+        F.lit(None).cast("bigint").alias("closed_by"),
     )
-    edits = (
-        changes.dropDuplicates(["change_id"])
-        .where(~((F.col("action") == "upsert") & F.coalesce(is_refused(F.col("query")), F.lit(False))))
-        .select(initial.columns)
+
+
+def _last_applied(history: DataFrame):
+    """(time, change id) of the last change the history has applied, or None."""
+    opened = history.select(F.col("valid_from").alias("t"), F.col("opened_by").alias("c"))
+    closed = history.where(F.col("valid_to").isNotNull()).select(
+        F.col("valid_to").alias("t"), F.col("closed_by").alias("c")
     )
-    return initial.unionByName(edits)
+    last = opened.unionByName(closed).agg(F.max(F.struct("t", "c")).alias("m")).first()["m"]
+    return None if last is None else (last["t"], last["c"])
 
 
-def rule_versions(rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
-    """Every version of every rule with the time range it was in force.
+def extend_rule_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The version history after applying later changes, merged by rule.
 
-    Columns: rule_id, version, valid_from, valid_to (null while in force),
-    priority, large_category, medium_category, query, and ``is_initial``
-    (the version comes from the snapshot itself).  The change feed and the
-    rule table are small, so a window per rule is cheap.
+    Only changes after the last one the history applied are used, so a slice
+    of the feed loaded twice changes nothing.  Rules the new changes do not
+    touch keep their rows; for touched rules, closed versions are kept and
+    the open version is replayed with the new changes, version numbers
+    counting on.  The change feed is small, so the per-rule windows are cheap.
     """
-    events = _events(rules, changes, start)
+    edits = changes.dropDuplicates(["change_id"])
+    last = _last_applied(history)
+    if last is not None:
+        t, c = F.lit(last[0]).cast("timestamp"), F.lit(last[1]).cast("bigint")
+        edits = edits.where((F.col("change_time") > t) | ((F.col("change_time") == t) & (F.col("change_id") > c)))
+    edits = edits.where(
+        ~((F.col("action") == "upsert") & F.coalesce(is_refused(F.col("query")), F.lit(False)))
+    ).select("rule_id", "change_time", "change_id", "action", *_RULE_BODY)
+    touched = edits.select("rule_id").distinct()
+
+    mine = history.join(touched, "rule_id", "left_semi")
+    numbered_before = mine.groupBy("rule_id").agg(F.max("version").alias("__base"))
+    reopened = mine.where(F.col("valid_to").isNull()).select(
+        "rule_id",
+        F.col("valid_from").alias("change_time"),
+        F.col("opened_by").alias("change_id"),
+        F.lit("open").alias("action"),
+        *_RULE_BODY,
+        F.col("version").alias("__kept_version"),
+        "is_initial",
+    )
+    events = reopened.unionByName(
+        edits.withColumn("__kept_version", F.lit(None).cast("int")).withColumn("is_initial", F.lit(False))
+    )
     order = Window.partitionBy("rule_id").orderBy("change_time", "change_id")
     prev = F.lag("action").over(order)
     effective = events.withColumn(
-        "__effective", (F.col("action") != "delete") | F.coalesce(prev.isin("upsert", "initial"), F.lit(False))
+        "__effective", (F.col("action") != "delete") | F.coalesce(prev.isin("upsert", "open"), F.lit(False))
     ).where("__effective")
-    bounded = effective.withColumn("valid_to", F.lead("change_time").over(order))
-    opened = bounded.where(F.col("action") != "delete")
-    numbered = opened.withColumn("version", F.row_number().over(order).cast("int"))
-    return numbered.select(
+    bounded = effective.withColumn("valid_to", F.lead("change_time").over(order)).withColumn(
+        "closed_by", F.lead("change_id").over(order)
+    )
+    opened = bounded.where(F.col("action") != "delete").join(numbered_before, "rule_id", "left")
+    new_rank = F.row_number().over(
+        Window.partitionBy("rule_id", F.col("__kept_version").isNull()).orderBy("change_time", "change_id")
+    )
+    version = F.coalesce(
+        F.col("__kept_version"), (F.coalesce(F.col("__base"), F.lit(0)) + new_rank)
+    ).cast("int")
+    replayed = opened.select(
         "rule_id",
-        "version",
+        version.alias("version"),
         F.col("change_time").alias("valid_from"),
         "valid_to",
-        "priority",
-        "large_category",
-        "medium_category",
-        "query",
-        (F.col("action") == "initial").alias("is_initial"),
+        *_RULE_BODY,
+        "is_initial",
+        F.col("change_id").alias("opened_by"),
+        "closed_by",
     )
+    untouched = history.join(touched, "rule_id", "left_anti")
+    closed_before = mine.where(F.col("valid_to").isNotNull())
+    return untouched.unionByName(closed_before).unionByName(replayed).select(*HISTORY_COLUMNS)
+
+
+def rule_versions(rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
+    """Every version of every rule with the time range it was in force.
+
+    Columns: rule_id, version, valid_from, valid_to (null while in force),
+    priority, large_category, medium_category, query, ``is_initial`` (the
+    version comes from the snapshot itself), and the change ids that opened
+    and closed it.  Built as the snapshot extended by the whole feed.
+    """
+    return extend_rule_versions(snapshot_versions(rules, start), changes)
 
 
 def in_force(version: Column, at: Column) -> Column:

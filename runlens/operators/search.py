@@ -78,3 +78,16 @@ def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int
 def with_client_ip(logs: DataFrame, name: str = "client_ip") -> DataFrame:
     """Adds the undeclared client address of each stored document as a column."""
     return logs.withColumn(name, client_ip_from_doc(F.col("source_doc")))
+
+
+def promote_field(logs: DataFrame, key: str, dtype: str = "string", name: str | None = None) -> DataFrame:
+    """Makes an undeclared top-level key of the stored documents searchable.
+
+    The value is read from ``source_doc`` (strings exactly, numbers as their
+    JSON text) and cast with ``try_cast`` to ``dtype``; it is null where the
+    key is missing or the value does not convert.
+    """
+    if not key.replace("_", "").isalnum():
+        raise ValueError(f"key {key!r} must be letters, digits and '_'")
+    raw = F.get_json_object(F.col("source_doc"), f"$.{key}")
+    return logs.withColumn(name or key, raw if dtype == "string" else raw.try_cast(dtype))

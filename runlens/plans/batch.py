@@ -322,10 +322,16 @@ def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule version from the snapshot and the change feed, with its validity."""
+    """Every rule version from the snapshot and the change feed, with its validity.
+
+    The history is kept as a table; later slices of the feed extend it with
+    ``rule_history.extend_rule_versions``.
+    """
     changes = T.read_rule_changes(spark, T.table_path(tables_dir, "rule_changes"))
     versions = rule_history.rule_versions(_rules(spark, tables_dir), changes, P.RULES_SNAPSHOT_TIME)
-    return versions.select(*rule_history.VERSION_COLUMNS)
+    dest = work_dir(spark, "rule_history")
+    versions.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest).select(*rule_history.VERSION_COLUMNS)
 
 
 def label_with_rules_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

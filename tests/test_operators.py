@@ -187,3 +187,11 @@ def test_dedupe_keeps_lowest_id_of_each_copy_group(spark):
     assert got == [(4, "b"), (7, "c")]
     dup = maintenance.duplicate_runs(df).collect()
     assert [(r["first_log_id"], r["copies"]) for r in dup] == [(4, 3)]
+
+
+def test_promote_field_reads_undeclared_keys(spark):
+    # Made-up stored documents.
+    docs = [(1, '{"host": "n1", "pid": 42}'), (2, '{"pid": "x"}'), (3, "[]")]
+    df = spark.createDataFrame(docs, "log_id long, source_doc string")
+    out = search.promote_field(search.promote_field(df, "host"), "pid", "int").orderBy("log_id").collect()
+    assert [(r["host"], r["pid"]) for r in out] == [("n1", 42), (None, None), (None, None)]

@@ -164,3 +164,27 @@ def test_rule_clusters_match_union_find(spark, sf001):
     got = {r["rule_id"]: r["component"] for r in batch.rule_overlap_components(spark, sf001).collect()}
     assert got == want
     assert len(set(want.values())) < len(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_extended_by_slices_equals_full_rebuild(spark, scale):
+    from pyspark.sql import functions as F
+
+    from runlens.operators import rule_history
+    from runlens.sources import tables as T
+
+    tables = data_dir(scale)
+    rules = T.read_rules(spark, T.table_path(tables, "log_rules"))
+    changes = T.read_rule_changes(spark, T.table_path(tables, "rule_changes"))
+    ordered = sorted({(r["change_time"], r["change_id"]) for r in changes.select("change_time", "change_id").collect()})
+    cut_time, cut_id = ordered[len(ordered) // 2]
+    early = (F.col("change_time") < F.lit(cut_time)) | (
+        (F.col("change_time") == F.lit(cut_time)) & (F.col("change_id") <= F.lit(cut_id))
+    )
+    history = rule_history.snapshot_versions(rules, P.RULES_SNAPSHOT_TIME)
+    history = rule_history.extend_rule_versions(history, changes.where(early)).checkpoint()
+    history = rule_history.extend_rule_versions(history, changes.where(~early)).checkpoint()
+    history = rule_history.extend_rule_versions(history, changes.where(~early))  # loaded again: no change
+    full = rule_history.rule_versions(rules, changes, P.RULES_SNAPSHOT_TIME)
+    cols = rule_history.VERSION_COLUMNS + ["is_initial"]
+    assert sorted(tuple(r) for r in history.select(cols).collect()) == sorted(tuple(r) for r in full.select(cols).collect())
