@@ -38,6 +38,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 DECODED_COLUMNS = ["msg_partition", "msg_offset", "msg_time", *S.DECLARED_COLUMNS, "source_doc"]
 
 
+def decoded_distinct(messages: DataFrame, columns: list[str], where=None) -> DataFrame:
+    """Distinct records, decoded, narrowed to ``columns`` before de-duplication.
+
+    Copies at one partition and offset are identical, so decoding them
+    before collapsing gives the same rows; de-duplicating only the record key
+    and the few columns a report needs keeps payloads out of the shuffle (and
+    out of streaming state).  ``stored_time`` is stamped as the ingest does.
+    """
+    decoded = with_decoded(messages, "value")
+    decoded = decoded.withColumn("stored_time", stamp_stored_time(F.col("stored_time"), F.col("msg_time")))
+    if where is not None:
+        decoded = decoded.where(where)
+    narrow = decoded.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return narrow.dropDuplicates(RECORD_KEY)
+
+
 def accepted_records(decoded: DataFrame) -> DataFrame:
     """Records that passed validation, under the decoded columns."""
     return decoded.where(F.col("reject_reason").isNull()).select(*DECODED_COLUMNS)
@@ -115,9 +131,13 @@ def offset_progress(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(decoded: DataFrame, late_seconds: int) -> DataFrame:
+def late_arrivals(messages: DataFrame, late_seconds: int) -> DataFrame:
     """Per UTC run day: valid records, those delivered over ``late_seconds`` after running, worst delay."""
-    ok = accepted_records(decoded).where(F.col("run_time").isNotNull())
+    ok = decoded_distinct(
+        messages,
+        ["msg_time", "run_time"],
+        F.col("reject_reason").isNull() & F.col("run_time").isNotNull(),
+    )
     delay_us = F.unix_micros("msg_time") - F.unix_micros("run_time")
     return (
         ok.groupBy(utc_date(F.col("run_time")).alias("run_date"))
@@ -135,8 +155,9 @@ def late_arrivals(decoded: DataFrame, late_seconds: int) -> DataFrame:
     )
 
 
-def reject_rate_by_hour(decoded: DataFrame) -> DataFrame:
+def reject_rate_by_hour(messages: DataFrame) -> DataFrame:
     """Accepted and rejected records per UTC hour of delivery."""
+    decoded = decoded_distinct(messages, ["msg_time", "reject_reason"])
     rejected = F.col("reject_reason").isNotNull()
     return decoded.groupBy(F.date_trunc("hour", "msg_time").alias("hour")).agg(
         F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected")

@@ -390,12 +390,12 @@ def stream_offset_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run day: valid records delivered over an hour after running."""
-    return messages.late_arrivals(messages.decode_messages(_messages(spark, tables_dir)), P.LATE_SECONDS)
+    return messages.late_arrivals(_messages(spark, tables_dir), P.LATE_SECONDS)
 
 
 def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected topic records per hour of delivery."""
-    return messages.reject_rate_by_hour(messages.decode_messages(_messages(spark, tables_dir)))
+    return messages.reject_rate_by_hour(_messages(spark, tables_dir))
 
 
 def reject_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:

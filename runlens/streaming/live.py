@@ -16,24 +16,38 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runlens import schema as S
 from runlens.functions.predicates import between
-from runlens.functions.records import with_decoded
 from runlens.operators.aggregate import sum_or_zero
-from runlens.operators.messages import stamped_records
+from runlens.operators.messages import decoded_distinct
 from runlens.operators.rules import build_rule_index, with_matched_rules
 from runlens.sources.tables import read_rules
-from runlens.streaming.ingest import BATCH_COLUMN, distinct_records, message_stream
+from runlens.streaming.ingest import BATCH_COLUMN, message_stream
 
 
-def accepted_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct accepted records of the topic, ``stored_time`` stamped as the ingest does."""
-    records = distinct_records(message_stream(spark, source, max_files_per_trigger))
-    decoded = with_decoded(records, "value").withColumnRenamed("value", "source_doc")
-    return stamped_records(decoded)
+def accepted_stream(
+    spark: SparkSession,
+    source: str,
+    columns: list[str],
+    where: Column | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Distinct accepted records of the topic with ``columns``, ``stored_time`` stamped.
+
+    Records are decoded and narrowed before the streaming de-duplication, so
+    its state holds only the keys of records a report counts (for example,
+    only records saved in the ranking window) and no payload is shuffled.
+    """
+    accepted = F.col("reject_reason").isNull()
+    return decoded_distinct(
+        message_stream(spark, source, max_files_per_trigger),
+        columns,
+        accepted & where if where is not None else accepted,
+    )
 
 
 def write_keyed_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -90,10 +104,15 @@ RANK_SCHEMA = T.StructType(
 
 def run_stream_rank_totals(spark: SparkSession, source: str, table: str, checkpoint: str, lo, hi, max_files_per_trigger: int | None = None) -> None:
     """Keeps running per-file totals of records saved in ``[lo, hi]`` up to date."""
-    records = accepted_stream(spark, source, max_files_per_trigger)
+    records = accepted_stream(
+        spark,
+        source,
+        ["run_file", "stored_time", "run_sec"],
+        between("stored_time", lo, hi) & F.col("run_file").isNotNull(),
+        max_files_per_trigger,
+    )
     totals = (
-        records.where(between("stored_time", lo, hi) & F.col("run_file").isNotNull())
-        .groupBy("run_file")
+        records.groupBy("run_file")
         .agg(F.count(F.lit(1)).alias("doc_count"), sum_or_zero("run_sec", "double").alias("rank_sum"))
     )
     _run(totals, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "update")
@@ -121,10 +140,15 @@ def run_hourly_file_totals(spark: SparkSession, source: str, table: str, checkpo
     No watermark: a record counts in its own hour however late it arrives,
     so the state holds one row per (hour, file), the size of the result.
     """
-    records = accepted_stream(spark, source, max_files_per_trigger)
+    records = accepted_stream(
+        spark,
+        source,
+        ["run_file", "run_time", "run_sec"],
+        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
+        max_files_per_trigger,
+    )
     totals = (
-        records.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull())
-        .groupBy(F.date_trunc("hour", "run_time").alias("hour"), "run_file")
+        records.groupBy(F.date_trunc("hour", "run_time").alias("hour"), "run_file")
         .agg(F.count(F.lit(1)).alias("records"), sum_or_zero("run_sec").alias("run_sec_total"))
     )
     _run(totals, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "update")
@@ -149,11 +173,16 @@ def run_latest_run_per_file(spark: SparkSession, source: str, table: str, checkp
     then the larger offset; a late record replaces the row only if it wins.
     The state is one row per run file.
     """
-    records = accepted_stream(spark, source, max_files_per_trigger)
+    records = accepted_stream(
+        spark,
+        source,
+        ["run_file", "run_time", "msg_time", "run_title", "run_sec"],
+        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
+        max_files_per_trigger,
+    )
     order = F.struct("run_time", "msg_time", "msg_partition", "msg_offset", "run_title", "run_sec")
     latest = (
-        records.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull())
-        .groupBy("run_file")
+        records.groupBy("run_file")
         .agg(F.max(order).alias("w"))
         .select(
             "run_file", "w.run_time", "w.run_title", "w.run_sec", "w.msg_partition", "w.msg_offset"
@@ -187,10 +216,15 @@ def run_watermarked_window_counts(
     is emitted once, when the watermark passes its end, and records for an
     already closed window are dropped.  State is bounded by the open windows.
     """
-    records = accepted_stream(spark, source, max_files_per_trigger)
+    records = accepted_stream(
+        spark,
+        source,
+        ["run_file", "run_time"],
+        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
+        max_files_per_trigger,
+    )
     counts = (
-        records.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull())
-        .withWatermark("run_time", lateness)
+        records.withWatermark("run_time", lateness)
         .groupBy(F.window("run_time", width), "run_file")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(
@@ -232,7 +266,7 @@ def alert_micro_batch(records: DataFrame, batch_id: int, rules_path: str, table:
 
 def run_match_message_stream(spark: SparkSession, source: str, rules_path: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Emits one alert per (record, matching rule) as records arrive."""
-    records = accepted_stream(spark, source, max_files_per_trigger)
+    records = accepted_stream(spark, source, S.DECLARED_COLUMNS, None, max_files_per_trigger)
     _run(
         records,
         lambda df, batch_id: alert_micro_batch(df, batch_id, rules_path, table),

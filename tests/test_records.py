@@ -200,3 +200,29 @@ def test_client_ip_from_documents(spark):
     df = spark.createDataFrame([(d,) for d in docs], "d string")
     got = [r[0] for r in df.select(client_ip_from_doc(F.col("d"))).collect()]
     assert got == [" 10.0.0.9", None, "7", None, None, None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_reports_match_reference_decoding(spark, scale):
+    from runlens.plans import batch
+
+    tables = data_dir(scale)
+    msgs = T.read_messages(spark, T.table_path(tables, "log_messages"))
+    distinct = msgs.dropDuplicates(["msg_partition", "msg_offset"]).collect()
+    by_hour, by_day = {}, {}
+    for r in distinct:
+        decoded = reference_decode(r["value"])
+        hour = r["msg_time"].replace(minute=0, second=0, microsecond=0)
+        acc, rej = by_hour.get(hour, (0, 0))
+        by_hour[hour] = (acc + 1, rej) if decoded[0] == "ok" else (acc, rej + 1)
+        if decoded[0] == "ok" and decoded[1][2] is not None:
+            run_time = decoded[1][2]
+            delay = (r["msg_time"] - run_time).total_seconds()
+            n, late, worst = by_day.get(run_time.date(), (0, 0, None))
+            by_day[run_time.date()] = (n + 1, late + (delay > 3600), delay if worst is None else max(worst, delay))
+    got = {r["hour"]: (r["accepted"], r["rejected"]) for r in batch.reject_rate_by_hour(spark, tables).collect()}
+    assert got == by_hour
+    got = {r["run_date"]: (r["records"], r["late_records"], r["max_delay_sec"]) for r in batch.late_arrivals(spark, tables).collect()}
+    import math
+
+    assert got == {d: (n, late, math.floor(w)) for d, (n, late, w) in by_day.items()}
