@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schema as S
+from runlens.functions.columns import with_computed
 
 _SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
@@ -119,11 +120,11 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
         ok, val = _validated(kind, text, key)
         typed[_KEY_TO_COLUMN[key]] = F.when(present, val)
         reason = reason.when(present & ~F.coalesce(ok, F.lit(False)), F.lit(key))
-    return described.select(
-        *keep,
-        *[typed[name].cast(dtype).alias(name) for name, _, dtype in S.DECLARED_FIELDS],
-        reason.alias("reject_reason"),
-    )
+    # Computed once: a later filter such as ``reject_reason IS NULL`` must not
+    # carry a copy of the whole decoding down to the scan.
+    result = {name: typed[name].cast(dtype) for name, _, dtype in S.DECLARED_FIELDS}
+    result["reject_reason"] = reason
+    return with_computed(described, result).select(*keep, *result)
 
 
 def stamp_stored_time(stored_time: Column, clock: Column) -> Column:

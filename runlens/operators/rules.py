@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schema as S
+from runlens.functions.columns import with_computed
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +188,9 @@ def with_matched_rules(
     candidate_lists = [F.coalesce(F.col("__anchored"), F.array())] + [F.col(c) for c in residual_cols]
     candidates = F.concat(*candidate_lists) if len(candidate_lists) > 1 else candidate_lists[0]
     matched = F.sort_array(F.filter(candidates, test))
-    return joined.withColumn(name, matched).drop("__anchored", *residual_cols)
+    # Computed once, so filters and repeated uses downstream do not re-test
+    # the candidates.
+    return with_computed(joined, {name: matched}).drop("__anchored", *residual_cols)
 
 
 def _index_for(rules: DataFrame | RuleIndex) -> RuleIndex:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import with_computed
 from runlens.functions.predicates import match_all
 from runlens.functions.records import client_ip_from_doc
 
@@ -77,7 +78,7 @@ def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int
 
 def with_client_ip(logs: DataFrame, name: str = "client_ip") -> DataFrame:
     """Adds the undeclared client address of each stored document as a column."""
-    return logs.withColumn(name, client_ip_from_doc(F.col("source_doc")))
+    return with_computed(logs, {name: client_ip_from_doc(F.col("source_doc"))})
 
 
 def promote_field(logs: DataFrame, key: str, dtype: str = "string", name: str | None = None) -> DataFrame:
@@ -90,4 +91,4 @@ def promote_field(logs: DataFrame, key: str, dtype: str = "string", name: str |
     if not key.replace("_", "").isalnum():
         raise ValueError(f"key {key!r} must be letters, digits and '_'")
     raw = F.get_json_object(F.col("source_doc"), f"$.{key}")
-    return logs.withColumn(name or key, raw if dtype == "string" else raw.try_cast(dtype))
+    return with_computed(logs, {name or key: raw if dtype == "string" else raw.try_cast(dtype)})
