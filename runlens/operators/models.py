@@ -18,10 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.aggregate import top_per_group
+from runlens.session import checkpoint_root
 
 MAX_BROADCAST_MODEL_ROWS = 1_000_000
 
 
+def _saved(model: DataFrame) -> DataFrame:
+    """The fitted table, written once to the shared checkpoint folder.
+
+    Scoring reuses it (and counts it for the broadcast decision) without
+    refitting, and a lost executor reads it back instead of recomputing.
+    """
+    checkpoint_root(model.sparkSession)
+    return model.checkpoint()
+
+
 def _join_model(df: DataFrame, model: DataFrame, key: str, how: str = "left") -> DataFrame:
     small = model.count() <= MAX_BROADCAST_MODEL_ROWS
     return df.join(F.broadcast(model) if small else model, key, how)
@@ -34,7 +45,7 @@ def fit_runtime_model(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per run file: timed runs, first quartile, median and third quartile of ``run_sec``."""
     timed = logs.where(F.col("run_file").isNotNull() & F.col("run_sec").isNotNull())
     q = F.percentile_approx("run_sec", [0.25, 0.5, 0.75], accuracy)
-    return (
+    return _saved(
         timed.groupBy("run_file")
         .agg(F.count(F.lit(1)).alias("runs"), q.alias("q"))
         .select(
@@ -100,9 +111,9 @@ def fit_category_model(labelled_logs: DataFrame) -> tuple[DataFrame, DataFrame,
     Trains on logs whose both categories are stored.
     """
     labelled = labelled_logs.where(F.col("large_category").isNotNull() & F.col("medium_category").isNotNull())
-    by_file = _majority(labelled, "run_file")
-    by_title = _majority(labelled, "run_title")
-    overall = (
+    by_file = _saved(_majority(labelled, "run_file"))
+    by_title = _saved(_majority(labelled, "run_title"))
+    overall = _saved(
         labelled.groupBy("large_category", "medium_category")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "large_category", "medium_category")

@@ -31,6 +31,7 @@ from runlens import schema as S
 from runlens.functions.records import with_decoded
 from runlens.operators.messages import RECORD_KEY, record_log_id, rejected_records, stamped_records
 from runlens.operators.rules import label_logs
+from runlens.session import ensure_utc
 from runlens.sources.tables import STORED_DATE, read_messages, read_rules, with_stored_date
 
 BATCH_COLUMN = "ingest_batch"
@@ -38,6 +39,7 @@ BATCH_COLUMN = "ingest_batch"
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic records (Parquet files under ``source``) as a stream, in file order."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,6 +58,7 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
     for key, value in options.items():
         reader = reader.option(key, value)
+    ensure_utc(spark)
     raw = reader.load()
     return raw.select(
         F.col("partition").alias("msg_partition"),
