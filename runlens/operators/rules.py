@@ -260,6 +260,23 @@ def rule_hit_counts(logs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_hits_by_day(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule and UTC save day: logs it matches and logs it wins.
+
+    Logs without a save time form no row.  One pass over the logs; the
+    grouped count combines on each map partition, so a busy day or a rule
+    matching most logs costs no extra shuffle.
+    """
+    index = build_rule_index(rules)
+    saved = logs.where(F.col("stored_time").isNotNull()).select("log_id", *S.DECLARED_COLUMNS)
+    matched = with_matched_rules(saved, index)
+    return (
+        matched.select(F.to_date("stored_time").alias("stored_date"), F.posexplode("matched_rules").alias("pos", "r"))
+        .groupBy(F.col("r.rule_id").alias("rule_id"), "stored_date")
+        .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("pos") == 0).alias("wins"))
+    )
+
+
 def shadowed_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """Rules that match some logs but never win."""
     counts = rule_hit_counts(logs, rules)

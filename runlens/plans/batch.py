@@ -269,6 +269,11 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.rule_hit_counts(_logs(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def rule_hits_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule and save day: logs matched and won, to see how rule edits shift labelling."""
+    return rules.rule_hits_by_day(_logs(spark, tables_dir), _rules(spark, tables_dir))
+
+
 def shadowed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules that match logs but never win."""
     return rules.shadowed_rules(_logs(spark, tables_dir), _rules(spark, tables_dir))
