@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 # Most index rows (anchor values) and residual rules shipped to every task.
 # Beyond these the index joins by shuffle and residual rules are split into
 # chunks of this size.
-MAX_BROADCAST_INDEX_ROWS = 200_000
+MAX_BROADCAST_INDEX_ROWS = 50_000
 MAX_RESIDUAL_CHUNK = 5_000
 
 RULE_FIELDS = ["rule_id", "priority", "large_category", "medium_category"]

@@ -141,3 +141,20 @@ def test_category_suggestions_cover_every_unmatched_log(spark, sf001):
     assert out.where(F.col("suggested_large").isNull() | F.col("suggested_medium").isNull()).count() == 0
     assert {r[0] for r in out.select("basis").distinct().collect()} <= {"run_file", "run_title", "overall"}
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+
+
+def test_rule_index_fallbacks_give_the_same_matches(spark, sf001, monkeypatch):
+    from runlens.operators import rules as rule_ops
+
+    logs = T.read_run_logs(spark, T.table_path(sf001, "run_logs"))
+    rules = T.read_rules(spark, T.table_path(sf001, "log_rules"))
+
+    def pairs():
+        return sorted(tuple(r) for r in rule_ops.match_rules(logs, rule_ops.build_rule_index(rules)).collect())
+
+    want = pairs()
+    monkeypatch.setattr(rule_ops, "MAX_BROADCAST_INDEX_ROWS", 10)
+    monkeypatch.setattr(rule_ops, "MAX_RESIDUAL_CHUNK", 3)
+    index = rule_ops.build_rule_index(rules)
+    assert not index.broadcast_by_file and len(index.residual) > 1
+    assert pairs() == want and want
