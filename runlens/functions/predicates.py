@@ -95,6 +95,22 @@ def searchable_terms(df: DataFrame, field: str, values: Sequence) -> Column:
     return terms(df[field], values)
 
 
+def include_values(df: DataFrame, field: str, values: DataFrame, values_field: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``field`` equals some value of the table ``values``.
+
+    The table form of :func:`terms`: a left semi join, exact comparison,
+    rows with a null field never kept.  The value list is de-duplicated
+    first; Spark broadcasts it when its statistics show it is small.
+    """
+    values_field = values_field or field
+    wanted = (
+        values.select(F.col(values_field).alias("__wanted"))
+        .where(F.col("__wanted").isNotNull())
+        .distinct()
+    )
+    return df.join(wanted, df[field] == wanted["__wanted"], "left_semi")
+
+
 def exclude_values(df: DataFrame, field: str, excluded: DataFrame, excluded_field: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``field`` equals no value of ``excluded``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runlens import schema as S
 from runlens.functions.records import utc_date
+from runlens.operators.rules import is_refused
 from runlens.session import ensure_utc
 
 STORED_DATE = "stored_date"
@@ -88,6 +89,18 @@ def write_log_table(df: DataFrame, path: str, mode: str = "overwrite", extra_par
     writer.partitionBy(STORED_DATE, *(extra_partitions or [])).parquet(path)
 
 
+def write_rule_table(rules: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Stores rules under the fixed rule schema; returns the refused ones.
+
+    A rule with a clause on a field the log table does not declare is
+    refused: it is not written, and comes back to the caller instead.
+    """
+    shaped = rules.select(*[F.col(f.name).cast(f.dataType) for f in S.RULE_SCHEMA.fields])
+    refused = F.coalesce(is_refused(F.col("query")), F.lit(False))
+    shaped.where(~refused).write.mode(mode).parquet(path)
+    return shaped.where(refused)
+
+
 def read_log_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Reads a table written by :func:`write_log_table` under its columns."""
     ensure_utc(spark)

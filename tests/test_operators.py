@@ -195,3 +195,22 @@ def test_promote_field_reads_undeclared_keys(spark):
     df = spark.createDataFrame(docs, "log_id long, source_doc string")
     out = search.promote_field(search.promote_field(df, "host"), "pid", "int").orderBy("log_id").collect()
     assert [(r["host"], r["pid"]) for r in out] == [("n1", 42), (None, None), (None, None)]
+
+
+def test_include_values_is_an_exact_semi_join(spark):
+    from runlens.functions.predicates import include_values
+
+    df = spark.createDataFrame([(1, "a"), (2, "A"), (3, None), (4, "b"), (5, "a")], "log_id long, run_file string")
+    values = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "run_file string")
+    assert sorted(r[0] for r in include_values(df, "run_file", values).collect()) == [1, 5]
+
+
+def test_rule_table_refuses_rules_on_undeclared_fields(spark, sf001, scratch_dir):
+    rules = T.read_rules(spark, T.table_path(sf001, "log_rules"))
+    dest = os.path.join(scratch_dir, "rules")
+    refused = T.write_rule_table(rules, dest)
+    stored = T.read_rules(spark, dest)
+    assert refused.count() > 0
+    assert stored.count() + refused.count() == rules.count()
+    assert stored.where(F.col("query.client_ip").isNotNull()).count() == 0
+    assert refused.where(F.col("query.client_ip").isNull()).count() == 0
