@@ -38,20 +38,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 DECODED_COLUMNS = ["msg_partition", "msg_offset", "msg_time", *S.DECLARED_COLUMNS, "source_doc"]
 
 
-def decoded_distinct(messages: DataFrame, columns: list[str], where=None) -> DataFrame:
+def decoded_distinct(messages: DataFrame, columns: list[str], where=None, distinct: bool = True) -> DataFrame:
     """Distinct records, decoded, narrowed to ``columns`` before de-duplication.
 
     Copies at one partition and offset are identical, so decoding them
     before collapsing gives the same rows; de-duplicating only the record key
     and the few columns a report needs keeps payloads out of the shuffle (and
     out of streaming state).  ``stored_time`` is stamped as the ingest does.
+    ``distinct=False`` skips the de-duplication for callers whose result
+    identical copies cannot change, such as a maximum.
     """
     decoded = with_decoded(messages, "value")
     decoded = decoded.withColumn("stored_time", stamp_stored_time(F.col("stored_time"), F.col("msg_time")))
     if where is not None:
         decoded = decoded.where(where)
     narrow = decoded.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
-    return narrow.dropDuplicates(RECORD_KEY)
+    return narrow.dropDuplicates(RECORD_KEY) if distinct else narrow
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:

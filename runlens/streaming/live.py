@@ -35,6 +35,7 @@ def accepted_stream(
     columns: list[str],
     where: Column | None = None,
     max_files_per_trigger: int | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct accepted records of the topic with ``columns``, ``stored_time`` stamped.
 
@@ -47,6 +48,7 @@ def accepted_stream(
         message_stream(spark, source, max_files_per_trigger),
         columns,
         accepted & where if where is not None else accepted,
+        distinct,
     )
 
 
@@ -171,7 +173,8 @@ def run_latest_run_per_file(spark: SparkSession, source: str, table: str, checkp
 
     Ties on run time go to the later delivery, then the larger partition,
     then the larger offset; a late record replaces the row only if it wins.
-    The state is one row per run file.
+    The state is one row per run file.  Copies landed twice are identical,
+    so they cannot change a maximum and need no de-duplication state.
     """
     records = accepted_stream(
         spark,
@@ -179,6 +182,7 @@ def run_latest_run_per_file(spark: SparkSession, source: str, table: str, checkp
         ["run_file", "run_time", "msg_time", "run_title", "run_sec"],
         F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
         max_files_per_trigger,
+        distinct=False,
     )
     order = F.struct("run_time", "msg_time", "msg_partition", "msg_offset", "run_title", "run_sec")
     latest = (
