@@ -16,7 +16,8 @@ from runlens.functions.records import encode_doc, utc_date
 from runlens.operators.aggregate import sum_or_zero
 from runlens.sources.tables import STORED_DATE, refuse_overlap, write_log_table
 
-RUN_IDENTITY = [c for c in S.DECLARED_COLUMNS]
+# Two stored rows describe the same run when all declared fields agree.
+RUN_IDENTITY = list(S.DECLARED_COLUMNS)
 
 
 def delete_by_query(df: DataFrame, predicate: Column, source: str, destination: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -39,9 +39,6 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_INDEX_ROWS = 50_000
 MAX_RESIDUAL_CHUNK = 5_000
 
-RULE_FIELDS = ["rule_id", "priority", "large_category", "medium_category"]
-
-
 def clause_holds(clause: Column, value: Column) -> Column:
     """Whether one non-null clause holds for ``value``; never null."""
     base = (

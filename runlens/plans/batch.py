@@ -32,23 +32,18 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_messages(spark, T.table_path(tables_dir, "log_messages"))
 
 
-def _in_rank_range():
-    lo, hi = P.RANK_RANGE
-    return lo, hi
-
-
 # ------------------------------------------------------------ aggregations
 
 
 def rank_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest run files saved in the ranking window, with total run seconds."""
-    return agg.rank_files(_logs(spark, tables_dir), *_in_rank_range(), size=P.TOP_SIZE)
+    return agg.rank_files(_logs(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE)
 
 
 def rank_files_by_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking window's run files ordered by total run seconds, then count."""
     return agg.rank_files(
-        _logs(spark, tables_dir), *_in_rank_range(), size=P.TOP_SIZE, order_by=("rank_sum", "doc_count")
+        _logs(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE, order_by=("rank_sum", "doc_count")
     )
 
 
@@ -59,7 +54,7 @@ def terms_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sum_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total run seconds of all runs saved in the ranking window."""
-    window = agg.in_range(_logs(spark, tables_dir).select("stored_time", "run_sec"), "stored_time", *_in_rank_range())
+    window = agg.in_range(_logs(spark, tables_dir).select("stored_time", "run_sec"), "stored_time", *P.RANK_RANGE)
     return window.agg(agg.sum_or_zero("run_sec", "double").alias("rank_sum"))
 
 
@@ -70,12 +65,12 @@ def hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _range_pred():
-    return between("stored_time", *_in_rank_range())
+    return between("stored_time", *P.RANK_RANGE)
 
 
 def other_doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-window runs in the run-file buckets cut off by the top-ten ranking."""
-    window = agg.in_range(_logs(spark, tables_dir).select("run_file", "stored_time"), "stored_time", *_in_rank_range())
+    window = agg.in_range(_logs(spark, tables_dir).select("run_file", "stored_time"), "stored_time", *P.RANK_RANGE)
     return agg.other_doc_count(window, "run_file", P.TOP_SIZE)
 
 
@@ -308,12 +303,7 @@ def labelled_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How stored categories would change under the current rules."""
-    logs = _logs(spark, tables_dir).select(
-        "log_id",
-        *[c for c in ("run_title", "run_file", "run_time", "stored_time", "collected_time", "run_sec")],
-        "large_category",
-        "medium_category",
-    )
+    logs = _logs(spark, tables_dir).drop("source_doc")
     won = rules.with_winner(logs, _rules(spark, tables_dir))
     labelled = rules.apply_winner_labels(
         won.withColumn("stored_large", F.col("large_category")).withColumn("stored_medium", F.col("medium_category"))
