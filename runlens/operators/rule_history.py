@@ -24,6 +24,7 @@ from runlens.operators.rules import (
     is_refused,
     with_matched_rules,
 )
+from runlens.session import checkpoint_root
 
 _FIRST_ID = -(2**63)
 VERSION_COLUMNS = ["rule_id", "version", "valid_from", "valid_to", "priority", "large_category", "medium_category"]
@@ -149,7 +150,10 @@ def label_with_rules_as_of(logs: DataFrame, rules: DataFrame, changes: DataFrame
     applied.  Output: log_id, winning rule_id (or null), and the winner's
     categories, or the stored ones when no rule matches.
     """
-    versions = rule_versions(rules, changes, start)
+    # The version table is small and feeds several parts of the index, so it
+    # is written once to the shared checkpoint folder instead of recomputed.
+    checkpoint_root(rules.sparkSession)
+    versions = rule_versions(rules, changes, start).checkpoint()
     index = build_rule_index(versions, extra=["version", "valid_from", "valid_to", "is_initial"])
 
     def applies(rule: Column) -> Column:

@@ -175,7 +175,9 @@ def with_matched_rules(
 
     def test(rule: Column) -> Column:
         cond = rule_matches(rule["query"], _log_value)
-        return cond & when(rule) if when is not None else cond
+        # The extra condition is usually cheaper and more selective, so it
+        # goes first and short-circuits the predicate.
+        return when(rule) & cond if when is not None else cond
 
     # The residual rule lists are one-row results, attached as scalar
     # subqueries: Spark evaluates each once and ships it with the tasks.
