@@ -162,6 +162,17 @@ def client_ip_from_doc(source_doc: Column) -> Column:
     return F.get_json_object(source_doc, "$.client_ip")
 
 
+def normalised_address(ip: Column) -> Column:
+    """A client address trimmed, lower-cased, without leading zeros in IPv4 parts.
+
+    ``' 192.168.000.001'`` becomes ``'192.168.0.1'``; other text is only
+    trimmed and lower-cased.
+    """
+    text = F.lower(F.trim(ip))
+    ipv4 = text.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")
+    return F.when(ipv4, F.regexp_replace(text, r"(^|\.)0+([0-9])", "$1$2")).otherwise(text)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in the (UTC) session time zone."""
     return F.to_date(ts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.predicates import between, exclude_values, match_all, must_not, searchable_terms, terms
+from runlens.functions.records import normalised_address
 from runlens.operators import aggregate as agg
 from runlens.operators import graph, maintenance, messages, rule_history, rules, search, timeline
 from runlens.plans import params as P
@@ -240,6 +241,35 @@ def excluded_client_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def excluded_client_hits_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exclusion-list address: stored runs matching it exactly and after normalising both sides.
+
+    The gap between the two counts shows runs that exact matching lets
+    through because the address was padded or written with leading zeros.
+    """
+    excluded = (
+        T.read_excluded_clients(spark, T.table_path(tables_dir, "excluded_clients")).select("client_ip").distinct()
+    )
+    listed = excluded.withColumn("__norm", normalised_address(F.col("client_ip")))
+    logs = search.with_client_ip(_logs(spark, tables_dir).select("source_doc")).select("client_ip")
+    logs = logs.where(F.col("client_ip").isNotNull()).withColumn("__norm", normalised_address(F.col("client_ip")))
+    by_norm = (
+        logs.join(listed.select("__norm").distinct(), "__norm", "left_semi")
+        .groupBy("__norm")
+        .agg(F.count(F.lit(1)).alias("normalised_docs"))
+    )
+    exact = logs.join(excluded, "client_ip", "left_semi").groupBy("client_ip").agg(F.count(F.lit(1)).alias("exact_docs"))
+    return (
+        listed.join(exact, "client_ip", "left")
+        .join(by_norm, "__norm", "left")
+        .select(
+            "client_ip",
+            F.coalesce("exact_docs", F.lit(0)).cast("bigint").alias("exact_docs"),
+            F.coalesce("normalised_docs", F.lit(0)).cast("bigint").alias("normalised_docs"),
+        )
+    )
+
+
 # ------------------------------------------------------------------- rules
 
 
