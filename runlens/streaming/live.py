@@ -25,7 +25,7 @@ from runlens.functions.predicates import between
 from runlens.operators.aggregate import sum_or_zero
 from runlens.operators.messages import decoded_distinct
 from runlens.operators.rules import build_rule_index, with_matched_rules
-from runlens.sources.tables import read_rules
+from runlens.sources.tables import read_rules, refuse_overlap
 from runlens.streaming.ingest import BATCH_COLUMN, message_stream
 
 
@@ -82,6 +82,17 @@ def read_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: T.S
     )
 
 
+def compact_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, destination: str, batch_id: int = 0) -> None:
+    """Writes the resolved newest row per key as a single batch to a new location.
+
+    Keyed result tables grow by one partition per micro-batch; compaction
+    (run while the stream is stopped, or into a new table the readers then
+    switch to) keeps reads to one pass over one row per key.
+    """
+    refuse_overlap(table, destination)
+    write_keyed_batch(read_keyed(spark, table, keys, schema), destination, batch_id)
+
+
 def _run(stream_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
     query = (
         stream_df.writeStream.outputMode(output_mode)

@@ -159,3 +159,21 @@ def test_watermark_closes_windows_and_drops_late_records(spark, scratch_dir):
     assert (dt.datetime(2021, 3, 1, 0, 0), 2) in got
     assert (dt.datetime(2021, 3, 1, 5, 0), 1) in got
     assert all(count != 3 for _, count in got)
+
+
+def test_keyed_table_compaction_keeps_newest_rows(spark, scratch_dir):
+    schema = live.RANK_SCHEMA
+    table, compacted = f"{scratch_dir}/t", f"{scratch_dir}/c"
+    live.write_keyed_batch(spark.createDataFrame([("a", 1, 1.0), ("b", 2, 2.0)], schema), table, 0)
+    live.write_keyed_batch(spark.createDataFrame([("a", 3, 4.0)], schema), table, 1)
+    live.compact_keyed(spark, table, ["run_file"], schema, compacted)
+    got = sorted(tuple(r) for r in live.read_keyed(spark, compacted, ["run_file"], schema).collect())
+    assert got == [("a", 3, 4.0), ("b", 2, 2.0)]
+
+
+def test_batch_ingest_rerun_leaves_the_same_table(spark, sf0001, scratch_dir):
+    args = (T.table_path(sf0001, "log_messages"), T.table_path(sf0001, "log_rules"), f"{scratch_dir}/logs", f"{scratch_dir}/q")
+    ingest.run_ingest_batch(spark, *args)
+    first = rows_of(ingest.read_stored(spark, f"{scratch_dir}/logs"))
+    ingest.run_ingest_batch(spark, *args)
+    assert rows_of(ingest.read_stored(spark, f"{scratch_dir}/logs")) == first and first
