@@ -39,7 +39,7 @@ def _refuse_constant(name):
     raise _Refused(name)
 
 
-def reference_decode(value):
+def direct_decode(value):
     """The acceptance rules, written directly in Python."""
     if value is None:
         return ("json",)
@@ -84,7 +84,7 @@ def reference_decode(value):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_decoder_agrees_with_reference_on_every_record(spark, scale):
+def test_decoder_agrees_with_direct_reading_on_every_record(spark, scale):
     msgs = T.read_messages(spark, T.table_path(data_dir(scale), "log_messages"))
     decoded = messages.decode_messages(msgs)
     fields = ["run_title", "run_file", "run_time", "stored_time", "collected_time", "run_sec", "large_category", "medium_category"]
@@ -97,7 +97,7 @@ def test_decoder_agrees_with_reference_on_every_record(spark, scale):
             got[key] = ("ok", tuple(r[f] for f in fields))
     want = {}
     for r in msgs.dropDuplicates(["msg_partition", "msg_offset"]).collect():
-        want[(r["msg_partition"], r["msg_offset"])] = reference_decode(r["value"])
+        want[(r["msg_partition"], r["msg_offset"])] = direct_decode(r["value"])
     assert got.keys() == want.keys()
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diffs[:5], f"{len(diffs)} records differ"
@@ -203,7 +203,7 @@ def test_client_ip_from_documents(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_delivery_reports_match_reference_decoding(spark, scale):
+def test_delivery_reports_match_direct_decoding(spark, scale):
     from runlens.plans import batch
 
     tables = data_dir(scale)
@@ -211,7 +211,7 @@ def test_delivery_reports_match_reference_decoding(spark, scale):
     distinct = msgs.dropDuplicates(["msg_partition", "msg_offset"]).collect()
     by_hour, by_day = {}, {}
     for r in distinct:
-        decoded = reference_decode(r["value"])
+        decoded = direct_decode(r["value"])
         hour = r["msg_time"].replace(minute=0, second=0, microsecond=0)
         acc, rej = by_hour.get(hour, (0, 0))
         by_hour[hour] = (acc + 1, rej) if decoded[0] == "ok" else (acc, rej + 1)

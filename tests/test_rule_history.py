@@ -47,7 +47,7 @@ def _ordered_changes(changes):
     return out
 
 
-def reference_versions(rules, changes):
+def replayed_versions(rules, changes):
     start = P.RULES_SNAPSHOT_TIME
     current, versions, count = {}, [], defaultdict(int)
     for r in rules:
@@ -98,7 +98,7 @@ def _precedence(rule):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_rule_versions_match_direct_replay(spark, scale):
     tables = data_dir(scale)
-    want = reference_versions(_load(tables, "log_rules"), _load(tables, "rule_changes"))
+    want = replayed_versions(_load(tables, "log_rules"), _load(tables, "rule_changes"))
     want_rows = sorted(
         (v["rule_id"], v["version"], _utc(v["valid_from"]), _utc(v["valid_to"]), v["rule"]["priority"],
          v["rule"]["large_category"], v["rule"]["medium_category"])
@@ -115,7 +115,7 @@ def test_rule_versions_match_direct_replay(spark, scale):
 def test_label_with_rules_as_of_matches_direct_replay(spark, scale):
     tables = data_dir(scale)
     rules, changes = _load(tables, "log_rules"), _load(tables, "rule_changes")
-    versions = reference_versions(rules, changes)
+    versions = replayed_versions(rules, changes)
     initial = [v for v in versions if v["version"] == 1 and v["valid_from"] == P.RULES_SNAPSHOT_TIME
                and any(r["rule_id"] == v["rule_id"] and r is v["rule"] for r in rules)]
     want = {}

@@ -135,7 +135,7 @@ def test_alerts_equal_batch_matching(spark, sf001, scratch_dir):
 def test_watermark_closes_windows_and_drops_late_records(spark, scratch_dir):
     # Made-up topic records: two on time, then records far ahead that move
     # the watermark, then one for the first window after it closed.  Spark
-    # judges lateness by the watermark of the previous micro-batch.
+    # decides lateness by the watermark of the previous micro-batch.
     def payload(run_time: str) -> str:
         return '{"run_file": "f", "_datetime": "%s"}' % run_time
 
