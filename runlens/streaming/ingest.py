@@ -69,6 +69,25 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
 
 
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
+    """Starts a stream whose stateful steps use ``state_partitions`` partitions.
+
+    A new query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it starts (a restart keeps the
+    number in its checkpoint).  The default is one per core of the cluster,
+    which keeps state spread without paying for hundreds of tiny stores on
+    a small cluster.  The running query keeps its own copy of the settings,
+    so the session value is restored right after the start.
+    """
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (partition, offset); works on batches and streams alike."""
     return records.dropDuplicates(RECORD_KEY)
@@ -123,6 +142,7 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts the streaming ingest; call ``awaitTermination`` or ``stop`` on the result.
 
@@ -141,7 +161,7 @@ def start_ingest_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def run_ingest_stream(spark: SparkSession, source: str, rules_path: str, output: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:

@@ -26,7 +26,7 @@ from runlens.operators.aggregate import sum_or_zero
 from runlens.operators.messages import decoded_distinct
 from runlens.operators.rules import build_rule_index, with_matched_rules
 from runlens.sources.tables import read_rules, refuse_overlap
-from runlens.streaming.ingest import BATCH_COLUMN, message_stream
+from runlens.streaming.ingest import BATCH_COLUMN, message_stream, start_with_state_partitions
 
 
 def accepted_stream(
@@ -94,14 +94,13 @@ def compact_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema:
 
 
 def _run(stream_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
-    query = (
+    writer = (
         stream_df.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_state_partitions(stream_df.sparkSession, writer, None).awaitTermination()
 
 
 # ------------------------------------------------------------- rankings
