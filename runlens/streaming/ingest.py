@@ -59,11 +59,15 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     for key, value in options.items():
         reader = reader.option(key, value)
     ensure_utc(spark)
-    raw = reader.load()
+    return from_kafka_records(reader.load())
+
+
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value, partition, offset, timestamp) as landed records."""
     return raw.select(
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_time"),
+        F.col("partition").cast("int").alias("msg_partition"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
+        F.col("timestamp").cast("timestamp").alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
     )

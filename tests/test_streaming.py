@@ -177,3 +177,16 @@ def test_batch_ingest_rerun_leaves_the_same_table(spark, sf0001, scratch_dir):
     first = rows_of(ingest.read_stored(spark, f"{scratch_dir}/logs"))
     ingest.run_ingest_batch(spark, *args)
     assert rows_of(ingest.read_stored(spark, f"{scratch_dir}/logs")) == first and first
+
+
+def test_kafka_rows_map_to_landed_records(spark):
+    from runlens import schema as S
+
+    # Made-up rows in the Kafka source's shape.
+    raw = spark.createDataFrame(
+        [(b"/a.sh", b'{"run_file": "/a.sh"}', "logs", 3, 17, dt.datetime(2021, 3, 1, 1, 2, 3), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    out = ingest.from_kafka_records(raw)
+    assert out.schema == S.MESSAGE_SCHEMA
+    assert tuple(out.first()) == (3, 17, dt.datetime(2021, 3, 1, 1, 2, 3), "/a.sh", '{"run_file": "/a.sh"}')
