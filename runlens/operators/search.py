@@ -65,8 +65,9 @@ def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int
     """Page ``page_number`` (from 1) of ``df`` in ``sort`` order, with 1-based ``position``.
 
     Only the first ``page_number * page_size`` rows of the order are kept
-    (a bounded top-N), then numbered; consecutive pages never overlap when
-    ``sort`` is a total order.
+    (a bounded top-N), then numbered in one task; consecutive pages never
+    overlap when ``sort`` is a total order.  For deep paging use
+    :func:`page_after`, which costs one top-N at any depth.
     """
     if page_number < 1 or page_size < 0:
         raise ValueError("page_number must be >= 1 and page_size >= 0")
@@ -76,6 +77,26 @@ def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int
     return numbered.where(F.col("position") > end - page_size)
 
 
+def page_after(df: DataFrame, field: str, after: tuple | None, size: int = DEFAULT_SIZE, tie_break: str = "log_id") -> DataFrame:
+    """The ``size`` rows following ``after`` in newest-first order (keyset paging).
+
+    ``after`` is the ``(field, tie_break)`` pair of the last row of the
+    previous page, or None for the first page.  Rows come in ``field``
+    descending order with nulls last, then ``tie_break`` ascending; each page
+    is a filter plus a top-N, so its cost does not grow with its depth.
+    """
+    order = newest_first(field, tie_break)
+    if after is None:
+        return df.orderBy(*order).limit(size)
+    value, key = after
+    f, k = F.col(field), F.col(tie_break)
+    if value is None:
+        later = f.isNull() & (k > F.lit(key))
+    else:
+        later = (f < F.lit(value)) | ((f == F.lit(value)) & (k > F.lit(key))) | f.isNull()
+    return df.where(later).orderBy(*order).limit(size)
+
+
 def with_client_ip(logs: DataFrame, name: str = "client_ip") -> DataFrame:
     """Adds the undeclared client address of each stored document as a column."""
     return with_computed(logs, {name: client_ip_from_doc(F.col("source_doc"))})

@@ -214,3 +214,20 @@ def test_rule_table_refuses_rules_on_undeclared_fields(spark, sf001, scratch_dir
     assert stored.count() + refused.count() == rules.count()
     assert stored.where(F.col("query.client_ip").isNotNull()).count() == 0
     assert refused.where(F.col("query.client_ip").isNull()).count() == 0
+
+
+def test_keyset_pages_equal_numbered_pages(spark):
+    # Made-up rows with ties and missing times.
+    rows = [(i, dt.datetime(2021, 3, 1) + dt.timedelta(minutes=i % 4) if i % 6 else None) for i in range(47)]
+    df = spark.createDataFrame(rows, "log_id long, run_time timestamp")
+    after, chained = None, []
+    for _ in range(6):
+        got = search.page_after(df, "run_time", after, 9).collect()
+        if not got:
+            break
+        chained += [r["log_id"] for r in got]
+        after = (got[-1]["run_time"], got[-1]["log_id"])
+    numbered = []
+    for p in range(1, 7):
+        numbered += [r["log_id"] for r in search.page(df, search.newest_first("run_time"), p, 9).collect()]
+    assert chained == numbered and sorted(chained) == list(range(47))
