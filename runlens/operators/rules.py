@@ -92,53 +92,83 @@ def precedence_struct(extra: list[str] | None = None) -> Column:
     return F.struct(*cols)
 
 
+# Exact-value clauses a rule can be indexed by, in order of preference.
+ANCHOR_FIELDS = ["run_file", "run_title", "large_category", "medium_category"]
+
+
 @dataclass
 class RuleIndex:
-    """Candidate rules by run file, and rules that apply to any run file."""
+    """Candidate rules keyed by one exact-value field each, and rules with no such key."""
 
-    by_file: DataFrame  # columns: __anchor string, __anchored array<rule struct>
+    by_value: dict[str, DataFrame]  # field -> (__anchor string, __anchored array<rule struct>)
+    broadcast: dict[str, bool]
     residual: list[DataFrame]  # one-row frames: __residual array<rule struct>
-    broadcast_by_file: bool
+
+    @property
+    def by_file(self) -> DataFrame:
+        return self.by_value["run_file"]
+
+    @property
+    def broadcast_by_file(self) -> bool:
+        return self.broadcast["run_file"]
 
 
-def _anchor_values(query: Column) -> Column:
-    """Run files a rule is limited to, or null when it is not limited.
+def _usable(clause: Column) -> Column:
+    return clause.isNotNull() & ~F.coalesce(clause["negate"], F.lit(False)) & clause["any_of"].isNotNull()
 
-    A non-negated ``run_file`` clause with a value list limits the rule to
-    those values; an empty list means the rule can match nothing.
+
+def _anchor(query: Column) -> tuple[Column, Column]:
+    """(field, values) a rule is limited to, or nulls when it has no such clause.
+
+    A non-negated clause with a value list limits the rule to those values
+    of its field; the first such field in :data:`ANCHOR_FIELDS` keys the
+    rule.  An empty list means the rule can match nothing.
     """
-    clause = query["run_file"]
-    limited = clause.isNotNull() & ~F.coalesce(clause["negate"], F.lit(False)) & clause["any_of"].isNotNull()
-    return F.when(limited, F.array_distinct(F.filter(clause["any_of"], lambda v: v.isNotNull())))
+    field = F.lit(None).cast("string")
+    values = F.lit(None).cast("array<string>")
+    for name in reversed(ANCHOR_FIELDS):
+        clause = query[name]
+        field = F.when(_usable(clause), F.lit(name)).otherwise(field)
+        values = F.when(
+            _usable(clause), F.array_distinct(F.filter(clause["any_of"], lambda v: v.isNotNull()))
+        ).otherwise(values)
+    return field, values
 
 
 def build_rule_index(rules: DataFrame, extra: list[str] | None = None) -> RuleIndex:
     """Indexes accepted rules for per-row matching.
 
     ``extra`` names further rule columns to carry (used for rule versions).
-    The sizes of both parts are counted before anything is broadcast.
+    The sizes of all parts are counted before anything is broadcast.
     """
+    field, values = _anchor(F.col("query"))
     base = accepted_rules(rules).select(
-        precedence_struct(extra).alias("__rule"), _anchor_values(F.col("query")).alias("__anchors")
+        precedence_struct(extra).alias("__rule"), field.alias("__field"), values.alias("__anchors")
     )
-    anchored = (
-        base.where(F.col("__anchors").isNotNull())
-        .select(F.explode("__anchors").alias("__anchor"), "__rule")
-        .groupBy("__anchor")
-        .agg(F.sort_array(F.collect_list("__rule")).alias("__anchored"))
-    )
-    residual_rules = base.where(F.col("__anchors").isNull()).select("__rule")
-
-    counts = base.agg(
-        F.coalesce(F.sum(F.size(F.coalesce("__anchors", F.array()))), F.lit(0)).alias("anchor_rows"),
-        F.count_if(F.col("__anchors").isNull()).alias("residual_rules"),
-    ).first()
-    n_anchor, n_residual = int(counts["anchor_rows"]), int(counts["residual_rules"])
-
-    broadcast_by_file = n_anchor <= MAX_BROADCAST_INDEX_ROWS
-    if not broadcast_by_file:
-        log.warning("rule index has %d run-file entries; joining it by shuffle", n_anchor)
+    # Index entries per keyed field, and the number of rules without a key.
+    sizes = {
+        row["__field"]: int(row["entries"] if row["__field"] is not None else row["rules"])
+        for row in base.groupBy("__field")
+        .agg(
+            F.sum(F.size(F.coalesce("__anchors", F.array()))).alias("entries"),
+            F.count(F.lit(1)).alias("rules"),
+        )
+        .collect()
+    }
+    by_value, broadcast = {}, {}
+    for name in ANCHOR_FIELDS:
+        by_value[name] = (
+            base.where(F.col("__field") == name)
+            .select(F.explode("__anchors").alias("__anchor"), "__rule")
+            .groupBy("__anchor")
+            .agg(F.sort_array(F.collect_list("__rule")).alias("__anchored"))
+        )
+        broadcast[name] = sizes.get(name, 0) <= MAX_BROADCAST_INDEX_ROWS
+        if not broadcast[name]:
+            log.warning("rule index on %s has %d entries; joining it by shuffle", name, sizes.get(name, 0))
 
+    residual_rules = base.where(F.col("__field").isNull()).select("__rule")
+    n_residual = sizes.get(None, 0)
     chunks: list[DataFrame] = []
     if n_residual <= MAX_RESIDUAL_CHUNK:
         chunks.append(residual_rules.agg(F.sort_array(F.collect_list("__rule")).alias("__residual")))
@@ -149,7 +179,7 @@ def build_rule_index(rules: DataFrame, extra: list[str] | None = None) -> RuleIn
             chunks.append(
                 keyed.where(F.col("__chunk") == i).agg(F.sort_array(F.collect_list("__rule")).alias("__residual"))
             )
-    return RuleIndex(anchored, chunks, broadcast_by_file)
+    return RuleIndex(by_value, broadcast, chunks)
 
 
 def _log_value(name: str) -> Column:
@@ -166,12 +196,19 @@ def with_matched_rules(
 
     ``when(rule)`` is an extra condition a rule must meet for the row (such
     as being in force at the log's save time).  The log table keeps its
-    partitioning: candidates arrive by a join on ``run_file`` whose other
-    side has one row per value, so no log row is duplicated or moved unless
-    the index is too large to broadcast.
+    partitioning: candidates arrive by joins on the indexed fields whose
+    other sides have one row per value, so no log row is duplicated or
+    moved unless an index part is too large to broadcast.
     """
-    side = F.broadcast(index.by_file) if index.broadcast_by_file else index.by_file
-    joined = logs.join(side, logs["run_file"] == side["__anchor"], "left").drop("__anchor")
+    joined = logs
+    anchored_cols = []
+    for i, field in enumerate(ANCHOR_FIELDS):
+        part = index.by_value[field].select(
+            F.col("__anchor").alias(f"__anchor{i}"), F.col("__anchored").alias(f"__anchored{i}")
+        )
+        side = F.broadcast(part) if index.broadcast[field] else part
+        joined = joined.join(side, joined[field] == side[f"__anchor{i}"], "left").drop(f"__anchor{i}")
+        anchored_cols.append(f"__anchored{i}")
 
     def test(rule: Column) -> Column:
         cond = rule_matches(rule["query"], _log_value)
@@ -184,12 +221,11 @@ def with_matched_rules(
     residual_cols = [f"__residual{i}" for i in range(len(index.residual))]
     for col_name, chunk in zip(residual_cols, index.residual):
         joined = joined.withColumn(col_name, F.coalesce(chunk.scalar(), F.array()))
-    candidate_lists = [F.coalesce(F.col("__anchored"), F.array())] + [F.col(c) for c in residual_cols]
-    candidates = F.concat(*candidate_lists) if len(candidate_lists) > 1 else candidate_lists[0]
+    candidates = F.concat(*[F.coalesce(F.col(c), F.array()) for c in anchored_cols], *[F.col(c) for c in residual_cols])
     matched = F.sort_array(F.filter(candidates, test))
     # Computed once, so filters and repeated uses downstream do not re-test
     # the candidates.
-    return with_computed(joined, {name: matched}).drop("__anchored", *residual_cols)
+    return with_computed(joined, {name: matched}).drop(*anchored_cols, *residual_cols)
 
 
 def _index_for(rules: DataFrame | RuleIndex) -> RuleIndex:

@@ -154,7 +154,7 @@ def test_rule_index_fallbacks_give_the_same_matches(spark, sf001, monkeypatch):
 
     want = pairs()
     monkeypatch.setattr(rule_ops, "MAX_BROADCAST_INDEX_ROWS", 10)
-    monkeypatch.setattr(rule_ops, "MAX_RESIDUAL_CHUNK", 3)
+    monkeypatch.setattr(rule_ops, "MAX_RESIDUAL_CHUNK", 1)
     index = rule_ops.build_rule_index(rules)
     assert not index.broadcast_by_file and len(index.residual) > 1
     assert pairs() == want and want
