@@ -8,38 +8,46 @@ from pyspark.sql import functions as F
 from runlens.operators.rules import matched_rule_sets
 from runlens.session import checkpoint_root
 
-MAX_ITERATIONS = 200
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) with component the smallest node id reachable.
 
-    Iterative minimum-label propagation: each round every node takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Rounds are bounded by the graph's diameter; each round's labels are
-    checkpointed to the shared checkpoint folder so the plan never grows and
-    a lost executor recomputes only one round.
+    Alternates two rewrites of the edges until nothing changes: every node links
+    its larger neighbours to the smallest one it knows, then its smaller ones.
+    Each pair of rewrites about halves the paths, so a long chain needs few
+    rounds and there is no limit on them.  Edges are checkpointed to the shared
+    folder each round, which keeps the plan short and bounds what a lost
+    executor has to compute again.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    links = links.checkpoint()
-    labels = links.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(MAX_ITERATIONS):
-        offers = links.join(labels, links["b"] == labels["node"]).select(F.col("a").alias("node"), "component")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
-        moved = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.component") != F.col("l.component"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ITERATIONS} rounds")
+    checkpoint_root(edges.sparkSession)
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("node")).where("node is not null").distinct()
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b").distinct().checkpoint()
+    before = None
+    while (state := _edge_state(pairs)) != before:
+        before = state
+        pairs = _link_smaller(_link_larger(pairs)).checkpoint()
+    stars = pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _edge_state(pairs: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).collect()[0])
+
+
+def _link_larger(pairs: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _link_smaller(pairs: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    down = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    smallest = down.groupBy("a").agg(F.min("b").alias("least"))
+    others = down.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    return others.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct()
 
 
 def rule_components(logs: DataFrame, rules: DataFrame) -> DataFrame:
