@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from runlens.llm.fm_index import FMIndex
 from runlens.session import work_dir
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 SHARD_WORDS = 500_000
 # Stretches of an anchor with more occurrences are cut into single windows and dealt by
 # their whole text, so a phrase that very many documents share fills no shard alone.
@@ -75,7 +75,7 @@ def _repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame({"anchor": anchors, **owner, "first": first, "windows": windows, "times": 1 + again})
 
     folder = work_dir(documents.sparkSession, "anchors")
-    schema = "anchor long, order_id long, text_key long, first int, windows int, times int"
+    schema = "anchor long, order_id long, text_key int, first int, windows int, times int"
     documents.mapInPandas(find, schema).write.parquet(folder)
     anchors = documents.sparkSession.read.parquet(folder)
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
@@ -118,7 +118,7 @@ def _dealt_stretches(documents: DataFrame, stretches: DataFrame, window: int) ->
         F.col("runs.windows").alias("n_windows"),
         F.col("runs.many").alias("many"),
     )
-    schema = "key long, order_id long, first int, text_key long, windows int, words binary"
+    schema = "key long, order_id long, first int, text_key int, windows int, words binary"
     return documents.join(columns, ["order_id", "text_key"]).mapInPandas(cut, schema)
 
 
@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     documents = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("order_id"),
-        F.xxhash64(F.col("text").cast("string")).alias("text_key"),
+        F.hash(F.col("text").cast("string")).alias("text_key"),
         F.col("text").cast("string").alias("text"),
     )
     dealt = _dealt_stretches(documents, _repeated_stretches(documents, window), window)
@@ -205,7 +205,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     found = (
         dealt.repartition("key")
         .sortWithinPartitions("key")
-        .mapInPandas(search, "order_id long, text_key long, first int, windows int")
+        .mapInPandas(search, "order_id long, text_key int, first int, windows int")
         .groupBy("order_id", "text_key")
         .agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
         .select("order_id", "text_key", F.col("runs.first").alias("firsts"), F.col("runs.windows").alias("n_windows"))
