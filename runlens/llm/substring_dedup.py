@@ -60,7 +60,9 @@ def anchor_runs(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     windows = np.diff(np.append(first, n_windows))
     back = back.cumsum()
-    return smallest[first].view(np.int64), first, windows, back[first + windows + span - 1] > back[first]
+    # 48 bits: equal anchors only make candidates, and shorter ones cost less to shuffle.
+    anchors = (smallest[first] >> np.uint64(16)).astype(np.int64)
+    return anchors, first, windows, back[first + windows + span - 1] > back[first]
 
 
 def _repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
