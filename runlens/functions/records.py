@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from runlens import schema as S
 from runlens.functions.columns import with_computed
 
-_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Valid JSON text whose first non-blank character is a brace is an object.
 _JSON_OBJECT_TEXT = r"^[ \t\r\n]*\{"
@@ -41,8 +41,16 @@ _SECONDS_KEYS = {"_datetime", "stored_time"}
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse JSON text to a variant; null for invalid JSON or repeated keys."""
-    return F.try_parse_json(value)
+    """Parse JSON text to a variant; null for invalid JSON or repeated keys.
+
+    The parser stops behind the first value, so the text is parsed as the first
+    element of an array that ends with the text's own hash: whatever follows the
+    value keeps the hash from being the second element.
+    """
+    mark = F.sha2(value, 256)
+    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
+    is_whole = F.try_variant_get(whole, "$[1]", "string") == mark
+    return F.when(is_whole, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def _field_columns(i: int) -> tuple[str, str, str]:
@@ -159,7 +167,7 @@ def client_ip_from_doc(source_doc: Column) -> Column:
     Strings are kept exactly, numbers become their JSON text; null when the
     key is missing or null, or the document is not a JSON object.
     """
-    return F.get_json_object(source_doc, "$.client_ip")
+    return F.when(parse_payload(source_doc).isNotNull(), F.get_json_object(source_doc, "$.client_ip"))
 
 
 def normalised_address(ip: Column) -> Column:

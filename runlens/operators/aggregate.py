@@ -127,18 +127,14 @@ def group_totals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_distinct_per_group(df: DataFrame, group: Column | str, value: str, name: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group, one pass.
+def distinct_per_group(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Exact number of distinct ``value`` per group.
 
-    ``rsd`` 0.02 keeps each group's sketch at a few kilobytes; small
-    cardinalities are counted almost exactly by the sketch's sparse mode.
+    Values are made distinct before they are counted, so a hot group is spread
+    by its values and each map partition sends a value once.
     """
-    g = F.col(group) if isinstance(group, str) else group
-    return (
-        df.where(g.isNotNull() & F.col(value).isNotNull())
-        .groupBy(g)
-        .agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
-    )
+    pairs = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias(name))
 
 
 def approx_quantiles_per_group(df: DataFrame, group: str, value: str, quantiles: dict[str, float], accuracy: int = 1000) -> DataFrame:

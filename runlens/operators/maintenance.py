@@ -38,16 +38,16 @@ def delete_by_query(df: DataFrame, predicate: Column, source: str, destination:
     return df.agg(F.count_if(hit).alias("deleted"), F.count_if(~hit).alias("remaining"))
 
 
-def purge_logs(logs: DataFrame, before, source: str, destination: str) -> DataFrame:
+def purge_logs(logs: DataFrame, before, source: str, destination: str) -> dict[str, int]:
     """Retention: writes the logs saved at or after ``before`` (or never saved).
 
-    Returns one row with ``deleted``, the number of logs removed, and
-    ``remaining``.  The kept rows are partitioned by stored date.
+    Returns ``deleted``, the number of logs removed, and ``remaining``; the
+    counts read only the save times.
     """
     old = F.col("stored_time").isNotNull() & (F.col("stored_time") < F.lit(before))
     refuse_overlap(source, destination)
     write_log_table(logs.where(~old), destination)
-    return logs.agg(F.count_if(old).alias("deleted"), F.count_if(~old).alias("remaining"))
+    return logs.agg(F.count_if(old).alias("deleted"), F.count_if(~old).alias("remaining")).first().asDict()
 
 
 def dedupe_stored_logs(logs: DataFrame) -> DataFrame:

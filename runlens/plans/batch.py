@@ -9,6 +9,8 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from runlens.plans import params as P
 from runlens.session import work_dir
 from runlens.sources import tables as T
 
+LOG = logging.getLogger(__name__)
+
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_run_logs(spark, T.table_path(tables_dir, "run_logs"))
@@ -97,15 +101,14 @@ def run_sec_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_titles_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct run titles per run file (HyperLogLog++)."""
-    return agg.approx_distinct_per_group(_logs(spark, tables_dir), "run_file", "run_title", "distinct_titles")
+    """Distinct run titles per run file, counted exactly."""
+    return agg.distinct_per_group(_logs(spark, tables_dir), "run_file", "run_title", "distinct_titles")
 
 
 def approx_distinct_files_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct run files per UTC save day (HyperLogLog++)."""
-    logs = _logs(spark, tables_dir)
-    day = F.to_date("stored_time").alias("stored_date")
-    return agg.approx_distinct_per_group(logs, day, "run_file", "distinct_files")
+    """Distinct run files per UTC save day, counted exactly."""
+    logs = _logs(spark, tables_dir).withColumn("stored_date", F.to_date("stored_time"))
+    return agg.distinct_per_group(logs, "stored_date", "run_file", "distinct_files")
 
 
 def approx_run_sec_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,10 +445,11 @@ def delete_rules_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_logs_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retention: keeps logs saved on or after the cut-off, in a new table."""
+    """Retention: keeps logs saved on or after the cut-off, in a new table; logs how many went."""
     source = T.table_path(tables_dir, "run_logs")
     dest = work_dir(spark, "purged_logs")
-    maintenance.purge_logs(T.read_run_logs(spark, source), P.PURGE_BEFORE, source, dest)
+    counts = maintenance.purge_logs(T.read_run_logs(spark, source), P.PURGE_BEFORE, source, dest)
+    LOG.info("purged %(deleted)d logs, %(remaining)d remain", counts)
     return T.read_log_table(spark, dest)
 
 

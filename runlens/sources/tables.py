@@ -80,9 +80,11 @@ def write_log_table(df: DataFrame, path: str, mode: str = "overwrite", extra_par
 
     With ``extra_partitions`` (such as an ingest batch id) the write replaces
     only the partitions present in ``df``, which makes a replayed write
-    idempotent.
+    idempotent.  Rows are gathered by date and sorted by the time they were
+    stored, so a date has few files and each covers a short range of times.
     """
-    out = with_stored_date(df)
+    out = with_stored_date(df).hint("rebalance", STORED_DATE)
+    out = out.sortWithinPartitions(STORED_DATE, *(extra_partitions or []), "stored_time")
     writer = out.write.mode(mode)
     if extra_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -102,7 +104,11 @@ def write_rule_table(rules: DataFrame, path: str, mode: str = "overwrite") -> Da
 
 
 def read_log_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads a table written by :func:`write_log_table` under its columns."""
+    """Reads a table written by :func:`write_log_table` under its columns.
+
+    The schema is fixed, so a table that has no rows left can be read too.
+    """
     ensure_utc(spark)
-    df = spark.read.parquet(path)
-    return df.select(*(columns or S.RUN_LOG_COLUMNS))
+    wanted = columns or S.RUN_LOG_COLUMNS
+    reader = spark.read.schema(S.RUN_LOG_SCHEMA) if set(wanted) <= set(S.RUN_LOG_COLUMNS) else spark.read
+    return reader.parquet(path).select(*wanted)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from runlens.functions.predicates import between, must_not, searchable_terms, terms
 from runlens.operators import aggregate as agg
 from runlens.operators import maintenance, search
+from runlens.operators.graph import connected_components
 from runlens.plans import batch
 from runlens.sources import tables as T
 from tests.conftest import data_dir
@@ -143,13 +144,36 @@ def test_purge_counts_add_up(spark, sf001, scratch_dir):
     source = T.table_path(sf001, "run_logs")
     logs = T.read_run_logs(spark, source)
     dest = os.path.join(scratch_dir, "kept")
-    counts = maintenance.purge_logs(logs, dt.datetime(2021, 3, 8), source, dest).first()
+    counts = maintenance.purge_logs(logs, dt.datetime(2021, 3, 8), source, dest)
     kept = T.read_log_table(spark, dest)
     assert counts["remaining"] == kept.count()
     assert counts["deleted"] + kept.count() == logs.count()
     assert kept.where(F.col("stored_time") < F.lit(dt.datetime(2021, 3, 8))).count() == 0
 
 
+def test_a_table_purged_of_all_rows_can_be_read(spark, sf0001, scratch_dir):
+    source = T.table_path(sf0001, "run_logs")
+    logs = T.read_run_logs(spark, source).where("stored_time is not null")
+    dest = os.path.join(scratch_dir, "none")
+    counts = maintenance.purge_logs(logs, dt.datetime(2030, 1, 1), source, dest)
+    assert counts == {"deleted": logs.count(), "remaining": 0}
+    assert T.read_log_table(spark, dest).count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        T.read_log_table(spark, os.path.join(scratch_dir, "missing")).count()
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(1008)], "src long, dst long")
+    found = connected_components(links).agg(F.count("*"), F.max("component")).first()
+    assert tuple(found) == (1009, 0)
+
+
+def test_small_groups_of_distinct_values_are_counted_exactly(spark):
+    rows = [(g, v % (g % 40 + 1)) for g in range(500) for v in range(60)]
+    counts = agg.distinct_per_group(spark.createDataFrame(rows, "g long, v long"), "g", "v", "n")
+    assert counts.where("n != g % 40 + 1").count() == 0 and counts.count() == 500
+
+
 def test_rollup_slices_any_order_and_reload_equal_one_load(spark, sf001, scratch_dir):
     logs = T.read_run_logs(spark, T.table_path(sf001, "run_logs"))
     whole = os.path.join(scratch_dir, "whole")

@@ -226,3 +226,14 @@ def test_delivery_reports_match_direct_decoding(spark, scale):
     import math
 
     assert got == {d: (n, late, math.floor(w)) for d, (n, late, w) in by_day.items()}
+
+
+def test_text_behind_the_object_and_trailing_newlines_are_refused(spark):
+    # Payloads made up for this test.
+    refused = ['{"run_sec": 5} trailing', '{"run_sec": 5}{"run_sec": 5}', '{"run_sec": 5}]', '{"run_sec": "12\\n"}',
+               '{"_datetime": "2021-03-01 00:00:00\\n"}', '{"run_sec": 5},{"run_sec": 5}']
+    kept = [' {"run_sec": 5} ', '{"run_sec": "12"}', "{}"]
+    rows = with_decoded(spark.createDataFrame([(v,) for v in refused + kept], "value string")).collect()
+    assert [row["reject_reason"] is None for row in rows] == [False] * len(refused) + [True] * len(kept)
+    docs = spark.createDataFrame([('{"client_ip":"a"} junk',), ('{"client_ip":"a"}',)], "d string")
+    assert [row[0] for row in docs.select(client_ip_from_doc(F.col("d"))).collect()] == [None, "a"]
