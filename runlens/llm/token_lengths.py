@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.tokens import encode, read_definition
+from runlens.session import checkpoint_root
 
 # Suffix sums run within ranges of this many lengths and over the ranges, so no
 # task sorts the whole histogram.
@@ -37,7 +38,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     For a limit L between two lengths, ``truncated_total`` answers exactly.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    checkpoint_root(lengths.sparkSession)
+    # Used twice below; without the checkpoint every text would be encoded twice.
+    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).checkpoint()
     counts = counts.withColumn("part", F.floor(F.col("n_tokens") / RANGE))
     parts = counts.groupBy("part").agg(
         F.sum("n_docs").alias("part_docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("part_tokens")
