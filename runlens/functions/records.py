@@ -41,16 +41,18 @@ _SECONDS_KEYS = {"_datetime", "stored_time"}
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse JSON text to a variant; null for invalid JSON or repeated keys.
+    """Parse JSON text to a variant array of the value and the text's hash.
 
-    The parser stops behind the first value, so the text is parsed as the first
-    element of an array that ends with the text's own hash: whatever follows the
-    value keeps the hash from being the second element.
+    Null for invalid JSON or repeated keys.  The parser stops behind the first
+    value, so whatever follows the value in the text keeps the hash from being
+    the second element; ``is_whole`` checks that.
     """
-    mark = F.sha2(value, 256)
-    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
-    is_whole = F.try_variant_get(whole, "$[1]", "string") == mark
-    return F.when(is_whole, F.try_variant_get(whole, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), F.sha2(value, 256), F.lit('"]')))
+
+
+def is_whole(parsed: Column, value: Column) -> Column:
+    """Whether ``parse_payload`` found one JSON value and nothing else in the text."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.sha2(value, 256), F.lit(False))
 
 
 def _field_columns(i: int) -> tuple[str, str, str]:
@@ -114,10 +116,10 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     looked_up = []
     for i, key in enumerate(S.VALIDATION_ORDER):
         _, kind_name, text_name = _field_columns(i)
-        path = f'$["{key}"]'
+        path = f'$[0]["{key}"]'
         looked_up.append(F.schema_of_variant(F.try_variant_get("__variant", path, "variant")).alias(kind_name))
         looked_up.append(F.try_variant_get("__variant", path, "string").alias(text_name))
-    is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & F.col("__variant").isNotNull()
+    is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & is_whole(F.col("__variant"), F.col(value))
     described = parsed.select(*keep, is_object.alias("__object"), *looked_up)
     typed: dict[str, Column] = {}
     reason = F.when(~F.col("__object"), F.lit("json"))
@@ -167,7 +169,7 @@ def client_ip_from_doc(source_doc: Column) -> Column:
     Strings are kept exactly, numbers become their JSON text; null when the
     key is missing or null, or the document is not a JSON object.
     """
-    return F.when(parse_payload(source_doc).isNotNull(), F.get_json_object(source_doc, "$.client_ip"))
+    return F.when(is_whole(parse_payload(source_doc), source_doc), F.get_json_object(source_doc, "$.client_ip"))
 
 
 def normalised_address(ip: Column) -> Column:
