@@ -1,15 +1,14 @@
 """Learned checks over the stored log table, fitted with Spark aggregations.
 
-* Runtime anomalies: each run file's usual duration is summarised by robust
-  quantiles (median and interquartile range) fitted in one grouped pass;
-  runs outside the far-out fences are flagged.
+* Runtime anomalies: each run file's usual duration is summarised by quartiles
+  fitted in one grouped pass; runs many times shorter or longer are flagged.
 * Category suggestions: for logs no rule matches, suggest the category pair
   most often stored for the same run file, else for the same run title,
   else the most common pair overall.
 
-Model tables have one row per run file or title.  They join the logs by
-broadcast only when counted below a bound, otherwise by shuffle join, which
-adaptive execution splits when one run file is hot.
+Model tables have one row per run file or title.  They are written before
+use, so Spark knows their size in bytes and broadcasts only small ones;
+adaptive execution splits a hot run file in the other joins.
 """
 
 from __future__ import annotations
@@ -18,35 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.aggregate import top_per_group
-from runlens.session import checkpoint_root
-
-MAX_BROADCAST_MODEL_ROWS = 1_000_000
+from runlens.session import work_dir
 
 
 def _saved(model: DataFrame) -> DataFrame:
-    """The fitted table, written once to the shared checkpoint folder.
+    """The fitted table, written once under the shared checkpoint folder.
 
-    Scoring reuses it (and counts it for the broadcast decision) without
-    refitting, and a lost executor reads it back instead of recomputing.
+    Scoring reuses it without refitting, and a lost executor reads it back
+    instead of recomputing.
     """
-    checkpoint_root(model.sparkSession)
-    return model.checkpoint()
+    folder = work_dir(model.sparkSession, "model")
+    model.write.parquet(folder)
+    return model.sparkSession.read.schema(model.schema).parquet(folder)
 
 
-def _join_model(df: DataFrame, model: DataFrame, key: str, how: str = "left") -> DataFrame:
-    small = model.count() <= MAX_BROADCAST_MODEL_ROWS
-    return df.join(F.broadcast(model) if small else model, key, how)
+# ------------------------------------------------------------ run times
 
 
-# ------------------------------------------------------------ run times
+def _timed(logs: DataFrame) -> DataFrame:
+    """Runs with a file and a duration; a negative one stands for an unknown duration."""
+    return logs.where(F.col("run_file").isNotNull() & (F.col("run_sec") >= 0))
 
 
 def fit_runtime_model(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per run file: timed runs, first quartile, median and third quartile of ``run_sec``."""
-    timed = logs.where(F.col("run_file").isNotNull() & F.col("run_sec").isNotNull())
     q = F.percentile_approx("run_sec", [0.25, 0.5, 0.75], accuracy)
     return _saved(
-        timed.groupBy("run_file")
+        _timed(logs).groupBy("run_file")
         .agg(F.count(F.lit(1)).alias("runs"), q.alias("q"))
         .select(
             "run_file",
@@ -58,27 +55,30 @@ def fit_runtime_model(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def score_runtimes(logs: DataFrame, model: DataFrame, fence: float = 3.0, min_runs: int = 20, min_spread: float = 1.0) -> DataFrame:
+def score_runtimes(
+    logs: DataFrame, model: DataFrame, fence: float = 1.5, min_runs: int = 20, min_spread: float = 0.15, min_sec: float = 3.0
+) -> DataFrame:
     """Scores every timed run against its file's model.
 
-    ``spread`` is the interquartile range, at least ``min_spread`` seconds;
-    a run is anomalous when it lies more than ``fence`` spreads below the
-    first or above the third quartile, and its file has ``min_runs`` runs.
-    ``score`` is the distance from the median in robust standard deviations.
+    Durations are compared by their logarithm (of seconds plus one), as they
+    spread by factors and a duration cannot fall below zero.  ``spread`` is the
+    distance of the quartiles there, at least ``min_spread``.  A run is
+    anomalous when it lies more than ``fence`` spreads and ``min_sec`` seconds
+    outside the quartiles and its file has ``min_runs`` runs.  ``score`` is
+    the distance from the median in robust standard deviations.
     """
-    timed = logs.where(F.col("run_file").isNotNull() & F.col("run_sec").isNotNull())
-    scored = _join_model(timed.select("log_id", "run_file", "run_sec"), model, "run_file", "inner")
-    spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(min_spread))
-    low = F.col("q1") - F.lit(fence) * spread
-    high = F.col("q3") + F.lit(fence) * spread
-    return scored.select(
+    runs = _timed(logs).select("log_id", "run_file", "run_sec").join(model, "run_file")
+    spread = F.greatest(F.log1p("q3") - F.log1p("q1"), F.lit(min_spread))
+    low = F.least(F.expm1(F.log1p("q1") - F.lit(fence) * spread), F.col("q1") - F.lit(min_sec))
+    high = F.greatest(F.expm1(F.log1p("q3") + F.lit(fence) * spread), F.col("q3") + F.lit(min_sec))
+    return runs.select(
         "log_id",
         "run_file",
         "run_sec",
         F.col("median_sec").alias("expected_sec"),
         low.alias("low_sec"),
         high.alias("high_sec"),
-        ((F.col("run_sec") - F.col("median_sec")) / (spread / F.lit(1.349))).alias("score"),
+        ((F.log1p("run_sec") - F.log1p("median_sec")) / (spread / F.lit(1.349))).alias("score"),
         ((F.col("runs") >= min_runs) & ((F.col("run_sec") < low) | (F.col("run_sec") > high))).alias("is_anomaly"),
     )
 
@@ -134,8 +134,8 @@ def suggest_categories(logs: DataFrame, model: tuple[DataFrame, DataFrame, DataF
     next, coarser level, which keeps sparse features from overfitting.
     """
     by_file, by_title, overall = model
-    joined = _join_model(logs.select("log_id", "run_file", "run_title"), by_file, "run_file")
-    joined = _join_model(joined, by_title, "run_title")
+    joined = logs.select("log_id", "run_file", "run_title").join(by_file, "run_file", "left")
+    joined = joined.join(by_title, "run_title", "left")
     has_file = F.coalesce(F.col("run_file_support") >= min_support, F.lit(False))
     has_title = F.coalesce(F.col("run_title_support") >= min_support, F.lit(False))
     basis = F.when(has_file, F.lit("run_file")).when(has_title, F.lit("run_title")).otherwise(F.lit("overall"))

@@ -1,13 +1,18 @@
 """Rule versions from the change feed, and labelling with the rules in force.
 
 The rule table is a snapshot at a start time; the change feed holds later
-upserts and deletes.  Changes apply in ``(change_time, change_id)`` order,
-identical repeated rows once.  An upsert that tests an undeclared field is
-refused and does nothing, and so is a delete of a rule that is absent.
-Every other upsert closes the rule's current version and opens the next; a
-delete closes the current version.  A version is in force from
-``valid_from`` (included) to ``valid_to`` (excluded), so a change at
-exactly a log's save time applies to that log.
+upserts and deletes.  The snapshot's rules are submitted first, then the
+edits in ``(change_time, change_id)`` order, identical repeated rows once.
+An upsert that tests an undeclared field is refused and does nothing, and so
+does a delete of a rule that is absent.  Every other upsert closes the
+rule's current version and opens the next; a delete closes the current
+version.  A version is in force from ``valid_from`` (included) to
+``valid_to`` (excluded), so a change at exactly a log's save time applies to
+that log.
+
+The history table keeps every submission with its content, those without an
+effect too.  An edit that arrives late therefore finds all it needs, and
+edits loaded in any order give one history.
 """
 
 from __future__ import annotations
@@ -17,8 +22,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens import schema as S
 from runlens.operators.rules import (
-    accepted_rules,
     apply_winner_labels,
     build_rule_index,
     is_refused,
@@ -26,110 +31,87 @@ from runlens.operators.rules import (
 )
 from runlens.session import checkpoint_root
 
-_FIRST_ID = -(2**63)
 VERSION_COLUMNS = ["rule_id", "version", "valid_from", "valid_to", "priority", "large_category", "medium_category"]
-_RULE_BODY = ["priority", "large_category", "medium_category", "query"]
-HISTORY_COLUMNS = [
-    "rule_id", "version", "valid_from", "valid_to", *_RULE_BODY, "is_initial", "opened_by", "closed_by",
+SUBMISSION_COLUMNS = [
+    "rule_id", "change_id", "change_time", "action", "priority", "large_category", "medium_category", "query",
 ]
 
 
-def snapshot_versions(rules: DataFrame, start: datetime) -> DataFrame:
-    """Version 1 of every accepted rule of a snapshot, in force from ``start``."""
-    return accepted_rules(rules).select(
+def snapshot_submissions(rules: DataFrame, start: datetime) -> DataFrame:
+    """The rules of a snapshot as upserts at ``start``, without a change id."""
+    return rules.select(
         "rule_id",
-        F.lit(1).alias("version"),
-        F.lit(start).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        *_RULE_BODY,
-        F.lit(True).alias("is_initial"),
-        F.lit(_FIRST_ID).cast("bigint").alias("opened_by"),
-        F.lit(None).cast("bigint").alias("closed_by"),
+        F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(start).cast("timestamp").alias("change_time"),
+        F.lit("upsert").alias("action"),
+        *SUBMISSION_COLUMNS[4:],
     )
 
 
-def _last_applied(history: DataFrame):
-    """(time, change id) of the last change the history has applied, or None."""
-    opened = history.select(F.col("valid_from").alias("t"), F.col("opened_by").alias("c"))
-    closed = history.where(F.col("valid_to").isNotNull()).select(
-        F.col("valid_to").alias("t"), F.col("closed_by").alias("c")
+def replay_submissions(submissions: DataFrame) -> DataFrame:
+    """What became of each submission, and the version that it opened.
+
+    Adds ``outcome`` (``created``, ``updated``, ``deleted``, ``not_found`` or
+    ``refused``), ``in_force`` (the submission set a rule that still stands),
+    ``is_initial`` (it comes from the snapshot), and ``version``,
+    ``valid_from`` and ``valid_to``, null where no version was opened.
+    """
+    refused = (F.col("action") == "upsert") & is_refused(F.col("query"))
+    order = Window.partitionBy("rule_id", "__refused").orderBy(F.col("change_id").isNotNull(), "change_time", "change_id")
+    # Refused edits have a group of their own, so the edit before or after
+    # one in its group is one that counts.
+    placed = (
+        submissions.select(*SUBMISSION_COLUMNS)
+        .withColumn("__refused", refused)
+        .withColumn("__present", F.coalesce(F.lag("action").over(order) == "upsert", F.lit(False)))
+        .withColumn("__opens", ~F.col("__refused") & (F.col("action") == "upsert"))
+        .withColumn("__next", F.lead("change_time").over(order))
+        .withColumn("__last", F.lead("action").over(order).isNull())
+        .withColumn("__number", F.count_if("__opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    opens, present = F.col("__opens"), F.col("__present")
+    outcome = (
+        F.when(F.col("__refused"), "refused")
+        .when(opens, F.when(present, "updated").otherwise("created"))
+        .otherwise(F.when(present, "deleted").otherwise("not_found"))
+    )
+    return placed.select(
+        *SUBMISSION_COLUMNS,
+        outcome.alias("outcome"),
+        (opens & F.col("__last")).alias("in_force"),
+        F.col("change_id").isNull().alias("is_initial"),
+        F.when(opens, F.col("__number")).cast("int").alias("version"),
+        F.when(opens, F.col("change_time")).alias("valid_from"),
+        F.when(opens, F.col("__next")).alias("valid_to"),
     )
-    last = opened.unionByName(closed).agg(F.max(F.struct("t", "c")).alias("m")).first()["m"]
-    return None if last is None else (last["t"], last["c"])
 
 
-def extend_rule_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The version history after applying later changes, merged by rule.
+def start_history(rules: DataFrame, start: datetime) -> DataFrame:
+    """The history of a snapshot to which no edit was applied yet."""
+    return replay_submissions(snapshot_submissions(rules, start))
 
-    Only changes after the last one the history applied are used, so a slice
-    of the feed loaded twice changes nothing.  Rules the new changes do not
-    touch keep their rows; for touched rules, closed versions are kept and
-    the open version is replayed with the new changes, version numbers
-    counting on.  The change feed is small, so the per-rule windows are cheap.
+
+def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history with further edits merged in, whatever their times.
+
+    Only rules that the edits name are replayed; all others keep their rows.
+    Edits loaded before change nothing.
     """
-    edits = changes.dropDuplicates(["change_id"])
-    last = _last_applied(history)
-    if last is not None:
-        t, c = F.lit(last[0]).cast("timestamp"), F.lit(last[1]).cast("bigint")
-        edits = edits.where((F.col("change_time") > t) | ((F.col("change_time") == t) & (F.col("change_id") > c)))
-    edits = edits.where(
-        ~((F.col("action") == "upsert") & F.coalesce(is_refused(F.col("query")), F.lit(False)))
-    ).select("rule_id", "change_time", "change_id", "action", *_RULE_BODY)
+    edits = changes.select(*SUBMISSION_COLUMNS)
     touched = edits.select("rule_id").distinct()
+    known = history.join(touched, "rule_id", "left_semi").select(*SUBMISSION_COLUMNS)
+    submissions = known.unionByName(edits).dropDuplicates(["rule_id", "change_id"])
+    return history.join(touched, "rule_id", "left_anti").unionByName(replay_submissions(submissions))
 
-    mine = history.join(touched, "rule_id", "left_semi")
-    numbered_before = mine.groupBy("rule_id").agg(F.max("version").alias("__base"))
-    reopened = mine.where(F.col("valid_to").isNull()).select(
-        "rule_id",
-        F.col("valid_from").alias("change_time"),
-        F.col("opened_by").alias("change_id"),
-        F.lit("open").alias("action"),
-        *_RULE_BODY,
-        F.col("version").alias("__kept_version"),
-        "is_initial",
-    )
-    events = reopened.unionByName(
-        edits.withColumn("__kept_version", F.lit(None).cast("int")).withColumn("is_initial", F.lit(False))
-    )
-    order = Window.partitionBy("rule_id").orderBy("change_time", "change_id")
-    prev = F.lag("action").over(order)
-    effective = events.withColumn(
-        "__effective", (F.col("action") != "delete") | F.coalesce(prev.isin("upsert", "open"), F.lit(False))
-    ).where("__effective")
-    bounded = effective.withColumn("valid_to", F.lead("change_time").over(order)).withColumn(
-        "closed_by", F.lead("change_id").over(order)
-    )
-    opened = bounded.where(F.col("action") != "delete").join(numbered_before, "rule_id", "left")
-    new_rank = F.row_number().over(
-        Window.partitionBy("rule_id", F.col("__kept_version").isNull()).orderBy("change_time", "change_id")
-    )
-    version = F.coalesce(
-        F.col("__kept_version"), (F.coalesce(F.col("__base"), F.lit(0)) + new_rank)
-    ).cast("int")
-    replayed = opened.select(
-        "rule_id",
-        version.alias("version"),
-        F.col("change_time").alias("valid_from"),
-        "valid_to",
-        *_RULE_BODY,
-        "is_initial",
-        F.col("change_id").alias("opened_by"),
-        "closed_by",
-    )
-    untouched = history.join(touched, "rule_id", "left_anti")
-    closed_before = mine.where(F.col("valid_to").isNotNull())
-    return untouched.unionByName(closed_before).unionByName(replayed).select(*HISTORY_COLUMNS)
 
+def versions(history: DataFrame) -> DataFrame:
+    """The rows of a history that opened a version."""
+    return history.where(F.col("version").isNotNull())
 
-def rule_versions(rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
-    """Every version of every rule with the time range it was in force.
 
-    Columns: rule_id, version, valid_from, valid_to (null while in force),
-    priority, large_category, medium_category, query, ``is_initial`` (the
-    version comes from the snapshot itself), and the change ids that opened
-    and closed it.  Built as the snapshot extended by the whole feed.
-    """
-    return extend_rule_versions(snapshot_versions(rules, start), changes)
+def standing_rules(history: DataFrame) -> DataFrame:
+    """The rule table after all submissions of a history, under its own columns."""
+    return history.where("in_force").select(*S.RULE_SCHEMA.fieldNames())
 
 
 def in_force(version: Column, at: Column) -> Column:
@@ -137,12 +119,6 @@ def in_force(version: Column, at: Column) -> Column:
     return (version["valid_from"] <= at) & (version["valid_to"].isNull() | (at < version["valid_to"]))
 
 
-def rules_as_of(versions: DataFrame, at: datetime) -> DataFrame:
-    """The rule table as it stood at ``at``."""
-    t = F.lit(at).cast("timestamp")
-    return versions.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-
-
 def label_with_rules_as_of(logs: DataFrame, rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
     """Labels each log with the rules in force when it was saved.
 
@@ -153,8 +129,8 @@ def label_with_rules_as_of(logs: DataFrame, rules: DataFrame, changes: DataFrame
     # The version table is small and feeds several parts of the index, so it
     # is written once to the shared checkpoint folder instead of recomputed.
     checkpoint_root(rules.sparkSession)
-    versions = rule_versions(rules, changes, start).checkpoint()
-    index = build_rule_index(versions, extra=["version", "valid_from", "valid_to", "is_initial"])
+    history = extend_history(start_history(rules, start), changes)
+    index = build_rule_index(versions(history).checkpoint(), extra=["version", "valid_from", "valid_to", "is_initial"])
 
     def applies(rule: Column) -> Column:
         saved = F.col("stored_time")

@@ -11,8 +11,8 @@ no clause matches every log.  A rule with a clause on an undeclared field
 Plan shape.  Nearly every rule names the run files it applies to, so rules
 are indexed by those values: one index row per run file holding the
 candidate rules, sorted by precedence.  Each log picks up its candidates by
-a hash join on ``run_file`` (broadcast when the index is small, a shuffle
-join otherwise), plus the few rules that name no run file.  Candidates are
+a hash join on ``run_file`` (Spark broadcasts the index when its size in
+bytes is small), plus the few rules that name no run file.  Candidates are
 then tested row by row with Spark's higher-order functions.  Matching,
 choosing the winning rule and labelling are therefore narrow per-row steps:
 the log table itself is never shuffled, and a hot run file costs nothing
@@ -21,8 +21,7 @@ extra.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +30,6 @@ from pyspark.sql import functions as F
 from runlens import schema as S
 from runlens.functions.columns import with_computed
 
-log = logging.getLogger(__name__)
-
-# Most index rows (anchor values) and residual rules shipped to every task.
-# Beyond these the index joins by shuffle and residual rules are split into
-# chunks of this size.
-MAX_BROADCAST_INDEX_ROWS = 50_000
-MAX_RESIDUAL_CHUNK = 5_000
-
 def clause_holds(clause: Column, value: Column) -> Column:
     """Whether one non-null clause holds for ``value``; never null."""
     base = (
@@ -51,29 +42,29 @@ def clause_holds(clause: Column, value: Column) -> Column:
     return F.when(F.coalesce(clause["negate"], F.lit(False)), ~base).otherwise(base)
 
 
-def rule_matches(query: Column, value_of: Callable[[str], Column]) -> Column:
+def rule_matches(query: Column, value_of: Callable[[str], Column], refused: Sequence[str] = S.UNDECLARED_RULE_FIELDS) -> Column:
     """Whether a stored predicate holds for the row whose fields ``value_of`` gives."""
     cond = F.lit(True)
     for name, _ in S.RULE_FIELDS:
         clause = query[name]
-        if name in S.UNDECLARED_RULE_FIELDS:
+        if name in refused:
             cond = cond & clause.isNull()
         else:
             cond = cond & (clause.isNull() | clause_holds(clause, value_of(name)))
     return cond
 
 
-def is_refused(query: Column) -> Column:
-    """A rule testing an undeclared field is refused."""
-    refused = F.lit(False)
-    for name in S.UNDECLARED_RULE_FIELDS:
-        refused = refused | query[name].isNotNull()
-    return refused
+def is_refused(query: Column, refused: Sequence[str] = S.UNDECLARED_RULE_FIELDS) -> Column:
+    """Whether a rule tests an undeclared field; never null."""
+    tests = F.lit(False)
+    for name in refused:
+        tests = tests | query[name].isNotNull()
+    return tests
 
 
-def accepted_rules(rules: DataFrame) -> DataFrame:
+def accepted_rules(rules: DataFrame, refused: Sequence[str] = S.UNDECLARED_RULE_FIELDS) -> DataFrame:
     """Rules that may match logs: those without a clause on an undeclared field."""
-    return rules.where(~is_refused(F.col("query")))
+    return rules.where(~is_refused(F.col("query"), refused))
 
 
 def precedence_struct(extra: list[str] | None = None) -> Column:
@@ -93,7 +84,7 @@ def precedence_struct(extra: list[str] | None = None) -> Column:
 
 
 # Exact-value clauses a rule can be indexed by, in order of preference.
-ANCHOR_FIELDS = ["run_file", "run_title", "large_category", "medium_category"]
+ANCHOR_FIELDS = ["run_file", "run_title", "large_category", "medium_category", "client_ip"]
 
 
 @dataclass
@@ -101,32 +92,24 @@ class RuleIndex:
     """Candidate rules keyed by one exact-value field each, and rules with no such key."""
 
     by_value: dict[str, DataFrame]  # field -> (__anchor string, __anchored array<rule struct>)
-    broadcast: dict[str, bool]
-    residual: list[DataFrame]  # one-row frames: __residual array<rule struct>
-
-    @property
-    def by_file(self) -> DataFrame:
-        return self.by_value["run_file"]
-
-    @property
-    def broadcast_by_file(self) -> bool:
-        return self.broadcast["run_file"]
+    unkeyed: DataFrame  # one row: __unkeyed array<rule struct>
+    refused: Sequence[str]
 
 
 def _usable(clause: Column) -> Column:
     return clause.isNotNull() & ~F.coalesce(clause["negate"], F.lit(False)) & clause["any_of"].isNotNull()
 
 
-def _anchor(query: Column) -> tuple[Column, Column]:
+def _anchor(query: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     """(field, values) a rule is limited to, or nulls when it has no such clause.
 
     A non-negated clause with a value list limits the rule to those values
-    of its field; the first such field in :data:`ANCHOR_FIELDS` keys the
-    rule.  An empty list means the rule can match nothing.
+    of its field; the first such field of ``fields`` keys the rule.  An empty
+    list means the rule can match nothing.
     """
     field = F.lit(None).cast("string")
     values = F.lit(None).cast("array<string>")
-    for name in reversed(ANCHOR_FIELDS):
+    for name in reversed(fields):
         clause = query[name]
         field = F.when(_usable(clause), F.lit(name)).otherwise(field)
         values = F.when(
@@ -135,55 +118,32 @@ def _anchor(query: Column) -> tuple[Column, Column]:
     return field, values
 
 
-def build_rule_index(rules: DataFrame, extra: list[str] | None = None) -> RuleIndex:
+def build_rule_index(
+    rules: DataFrame, extra: list[str] | None = None, refused: Sequence[str] = S.UNDECLARED_RULE_FIELDS
+) -> RuleIndex:
     """Indexes accepted rules for per-row matching.
 
-    ``extra`` names further rule columns to carry (used for rule versions).
-    The sizes of all parts are counted before anything is broadcast.
+    ``extra`` names further rule columns to carry (used for rule versions),
+    ``refused`` the rule fields that the logs do not declare.  An entry does
+    not repeat the value list it is keyed by, because the join has checked it;
+    so the index grows in line with the lists.
     """
-    field, values = _anchor(F.col("query"))
-    base = accepted_rules(rules).select(
+    fields = [name for name in ANCHOR_FIELDS if name not in refused]
+    field, values = _anchor(F.col("query"), fields)
+    base = accepted_rules(rules, refused).select(
         precedence_struct(extra).alias("__rule"), field.alias("__field"), values.alias("__anchors")
     )
-    # Index entries per keyed field, and the number of rules without a key.
-    sizes = {
-        row["__field"]: int(row["entries"] if row["__field"] is not None else row["rules"])
-        for row in base.groupBy("__field")
-        .agg(
-            F.sum(F.size(F.coalesce("__anchors", F.array()))).alias("entries"),
-            F.count(F.lit(1)).alias("rules"),
-        )
-        .collect()
-    }
-    by_value, broadcast = {}, {}
-    for name in ANCHOR_FIELDS:
+    by_value = {}
+    for name in fields:
+        entry = F.col("__rule").withField(f"query.{name}.any_of", F.lit(None).cast("array<string>"))
         by_value[name] = (
             base.where(F.col("__field") == name)
-            .select(F.explode("__anchors").alias("__anchor"), "__rule")
+            .select(F.explode("__anchors").alias("__anchor"), entry.alias("__rule"))
             .groupBy("__anchor")
-            .agg(F.sort_array(F.collect_list("__rule")).alias("__anchored"))
+            .agg(F.collect_list("__rule").alias("__anchored"))
         )
-        broadcast[name] = sizes.get(name, 0) <= MAX_BROADCAST_INDEX_ROWS
-        if not broadcast[name]:
-            log.warning("rule index on %s has %d entries; joining it by shuffle", name, sizes.get(name, 0))
-
-    residual_rules = base.where(F.col("__field").isNull()).select("__rule")
-    n_residual = sizes.get(None, 0)
-    chunks: list[DataFrame] = []
-    if n_residual <= MAX_RESIDUAL_CHUNK:
-        chunks.append(residual_rules.agg(F.sort_array(F.collect_list("__rule")).alias("__residual")))
-    else:
-        n_chunks = -(-n_residual // MAX_RESIDUAL_CHUNK)
-        keyed = residual_rules.withColumn("__chunk", F.pmod(F.xxhash64("__rule.rule_id"), F.lit(n_chunks)))
-        for i in range(n_chunks):
-            chunks.append(
-                keyed.where(F.col("__chunk") == i).agg(F.sort_array(F.collect_list("__rule")).alias("__residual"))
-            )
-    return RuleIndex(by_value, broadcast, chunks)
-
-
-def _log_value(name: str) -> Column:
-    return F.col(name)
+    unkeyed = base.where(F.col("__field").isNull()).agg(F.collect_list("__rule").alias("__unkeyed"))
+    return RuleIndex(by_value, unkeyed, refused)
 
 
 def with_matched_rules(
@@ -192,40 +152,35 @@ def with_matched_rules(
     name: str = "matched_rules",
     when: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Adds ``name``: the rules matching each log, sorted by precedence.
+    """Adds ``name``: the rules matching each log, sorted by precedence, without their predicates.
 
     ``when(rule)`` is an extra condition a rule must meet for the row (such
-    as being in force at the log's save time).  The log table keeps its
-    partitioning: candidates arrive by joins on the indexed fields whose
-    other sides have one row per value, so no log row is duplicated or
-    moved unless an index part is too large to broadcast.
+    as being in force at the log's save time).  Candidates arrive by joins on
+    the indexed fields whose other sides have one row per value, so no log
+    row is duplicated, and none moves while Spark broadcasts the index.
     """
     joined = logs
-    anchored_cols = []
-    for i, field in enumerate(ANCHOR_FIELDS):
-        part = index.by_value[field].select(
-            F.col("__anchor").alias(f"__anchor{i}"), F.col("__anchored").alias(f"__anchored{i}")
-        )
-        side = F.broadcast(part) if index.broadcast[field] else part
+    candidates = []
+    for i, (field, entries) in enumerate(index.by_value.items()):
+        side = entries.select(F.col("__anchor").alias(f"__anchor{i}"), F.col("__anchored").alias(f"__anchored{i}"))
         joined = joined.join(side, joined[field] == side[f"__anchor{i}"], "left").drop(f"__anchor{i}")
-        anchored_cols.append(f"__anchored{i}")
+        candidates.append(f"__anchored{i}")
+    # The rules without a key are a one-row result, attached as a scalar
+    # subquery: Spark evaluates it once and ships it with the tasks.
+    joined = joined.withColumn("__unkeyed", index.unkeyed.scalar())
+    candidates.append("__unkeyed")
 
     def test(rule: Column) -> Column:
-        cond = rule_matches(rule["query"], _log_value)
+        cond = rule_matches(rule["query"], F.col, index.refused)
         # The extra condition is usually cheaper and more selective, so it
         # goes first and short-circuits the predicate.
         return when(rule) & cond if when is not None else cond
 
-    # The residual rule lists are one-row results, attached as scalar
-    # subqueries: Spark evaluates each once and ships it with the tasks.
-    residual_cols = [f"__residual{i}" for i in range(len(index.residual))]
-    for col_name, chunk in zip(residual_cols, index.residual):
-        joined = joined.withColumn(col_name, F.coalesce(chunk.scalar(), F.array()))
-    candidates = F.concat(*[F.coalesce(F.col(c), F.array()) for c in anchored_cols], *[F.col(c) for c in residual_cols])
-    matched = F.sort_array(F.filter(candidates, test))
+    hits = F.filter(F.concat(*[F.coalesce(F.col(c), F.array()) for c in candidates]), test)
+    matched = F.sort_array(F.transform(hits, lambda rule: rule.dropFields("query")))
     # Computed once, so filters and repeated uses downstream do not re-test
     # the candidates.
-    return with_computed(joined, {name: matched}).drop(*anchored_cols, *residual_cols)
+    return with_computed(joined, {name: matched}).drop(*candidates)
 
 
 def _index_for(rules: DataFrame | RuleIndex) -> RuleIndex:
@@ -312,6 +267,37 @@ def rule_hits_by_day(logs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_removal_impact(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per accepted rule: what deleting it alone would do to the labels of the logs.
+
+    ``wins`` counts the logs it labels, ``orphaned`` those that no other rule
+    matches, ``relabelled`` those whose categories would change: to the next
+    matching rule's, or back to the stored ones of an orphaned log.
+    """
+    matched = with_matched_rules(logs.select("log_id", *S.DECLARED_COLUMNS), build_rule_index(rules), "__matched")
+    won, after = F.get("__matched", F.lit(0)), F.get("__matched", F.lit(1))
+    orphaned = after.isNull()
+
+    def changes(category: str) -> Column:
+        return ~won[category].eqNullSafe(F.when(orphaned, F.col(category)).otherwise(after[category]))
+
+    impact = (
+        matched.where(won.isNotNull())
+        .select(
+            won["rule_id"].alias("rule_id"),
+            orphaned.alias("orphaned"),
+            (changes("large_category") | changes("medium_category")).alias("relabelled"),
+        )
+        .groupBy("rule_id")
+        .agg(
+            F.count(F.lit(1)).alias("wins"),
+            F.count_if("orphaned").alias("orphaned"),
+            F.count_if("relabelled").alias("relabelled"),
+        )
+    )
+    return accepted_rules(rules).select("rule_id").join(impact, "rule_id", "left").na.fill(0)
+
+
 def shadowed_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """Rules that match some logs but never win."""
     counts = rule_hit_counts(logs, rules)

@@ -76,3 +76,64 @@ def ingest_delay_stats(logs: DataFrame, late_seconds: int) -> DataFrame:
         F.floor(F.max(delay)).cast("bigint").alias("max_delay_sec"),
         F.count_if(delay > F.lit(late_seconds)).alias("late_docs"),
     )
+
+
+_HOUR_US = 3_600_000_000
+
+
+def run_concurrency_by_hour(runs: DataFrame) -> DataFrame:
+    """Per UTC hour with a run in progress: runs started, most at one moment, and seconds spent.
+
+    A run is in progress from ``run_time`` until ``run_sec`` seconds later,
+    the end excluded.  Runs become a gain and a loss of one at two moments,
+    summed per moment before the shuffle; each hour then orders its own
+    moments.  What an hour takes over from earlier ones is a running sum over
+    one row per hour, so that last step grows with the time span only.
+    """
+    timed = runs.where(F.col("run_time").isNotNull() & (F.col("run_sec") > 0))
+    begin = F.unix_micros("run_time")
+    end = begin + F.col("run_sec").cast("bigint") * F.lit(1_000_000)
+    moments = (
+        timed.select(
+            F.inline(
+                F.array(
+                    F.struct(begin.alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+                    F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+                )
+            )
+        )
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+        .withColumn("into", F.pmod("at", F.lit(_HOUR_US)))
+        .withColumn("hour", F.col("at") - F.col("into"))
+    )
+    so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    hours = (
+        moments.withColumn("running", so_far)
+        .groupBy("hour")
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("running").alias("top"),
+            F.min("into").alias("first"),
+            F.sum("started").alias("started"),
+            F.sum(F.col("change") * (F.lit(_HOUR_US) - F.col("into")).cast("decimal(20,0)")).alias("spent"),
+        )
+    )
+    in_order = Window.orderBy("hour")
+    carried = F.col("after") - F.col("change")
+    linked = hours.withColumn("after", F.sum("change").over(in_order)).withColumn("next", F.lead("hour").over(in_order))
+    busy = linked.select(
+        "hour",
+        "started",
+        (carried + F.greatest("top", F.when(F.col("first") > 0, F.lit(0)))).alias("peak_runs"),
+        ((carried * F.lit(_HOUR_US) + F.col("spent")) / F.lit(1_000_000)).cast("double").alias("busy_sec"),
+    ).where("peak_runs > 0")
+    # Hours in which nothing starts or ends, while runs go on.
+    between = F.sequence(F.col("hour") + F.lit(_HOUR_US), F.col("next") - F.lit(_HOUR_US), F.lit(_HOUR_US))
+    quiet = linked.where((F.col("after") > 0) & (F.col("next") - F.col("hour") > F.lit(_HOUR_US))).select(
+        F.explode(between).alias("hour"),
+        F.lit(0).cast("bigint").alias("started"),
+        F.col("after").alias("peak_runs"),
+        (F.col("after") * F.lit(3600.0)).alias("busy_sec"),
+    )
+    return busy.unionByName(quiet).withColumn("hour", F.timestamp_micros("hour"))

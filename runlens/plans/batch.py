@@ -349,17 +349,38 @@ def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("docs"))
 
 
+def _edited_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept history table of the rule snapshot and all its edits."""
+    changes = T.read_rule_changes(spark, T.table_path(tables_dir, "rule_changes"))
+    started = rule_history.start_history(_rules(spark, tables_dir), P.RULES_SNAPSHOT_TIME)
+    history = rule_history.extend_history(started, changes)
+    dest = work_dir(spark, "rule_history")
+    history.write.parquet(dest)
+    return spark.read.schema(history.schema).parquet(dest)
+
+
 def rule_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule version from the snapshot and the change feed, with its validity.
 
     The history is kept as a table; later slices of the feed extend it with
-    ``rule_history.extend_rule_versions``.
+    ``rule_history.extend_history``.
     """
-    changes = T.read_rule_changes(spark, T.table_path(tables_dir, "rule_changes"))
-    versions = rule_history.rule_versions(_rules(spark, tables_dir), changes, P.RULES_SNAPSHOT_TIME)
-    dest = work_dir(spark, "rule_history")
-    versions.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest).select(*rule_history.VERSION_COLUMNS)
+    return rule_history.versions(_edited_rules(spark, tables_dir)).select(*rule_history.VERSION_COLUMNS)
+
+
+def apply_rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the rules and their edits into a new rule table; returns what became of each.
+
+    The history table keeps refused rules and edits with their content.
+    """
+    history = _edited_rules(spark, tables_dir)
+    T.write_rule_table(rule_history.standing_rules(history), work_dir(spark, "rules"))
+    return history.select("rule_id", "change_id", "outcome", "in_force")
+
+
+def rule_removal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: logs it labels, and how many would be left without a rule or change labels without it."""
+    return rules.rule_removal_impact(_logs(spark, tables_dir), _rules(spark, tables_dir))
 
 
 def label_with_rules_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,6 +409,11 @@ def ingest_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.ingest_delay_stats(_logs(spark, tables_dir), P.LATE_SECONDS)
 
 
+def run_concurrency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: runs started, most runs in progress at one moment, and run seconds spent."""
+    return timeline.run_concurrency_by_hour(maintenance.dedupe_stored_logs(_logs(spark, tables_dir)))
+
+
 def duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs stored more than once under different ids."""
     return maintenance.duplicate_runs(_logs(spark, tables_dir))
@@ -467,6 +493,20 @@ def relabel_stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_log_table(spark, dest)
 
 
+def reindex_with_client_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the log table with the client address as a declared column.
+
+    Rules that test the address take part in labelling; ``rule_id`` names the
+    winning rule.
+    """
+    index = rules.build_rule_index(_rules(spark, tables_dir), refused=[])
+    won = rules.with_winner(search.with_client_ip(_logs(spark, tables_dir)), index)
+    labelled = rules.apply_winner_labels(won).withColumn("rule_id", F.col("winner.rule_id")).drop("winner")
+    dest = work_dir(spark, "reindexed_logs")
+    T.write_log_table(labelled, dest)
+    return T.read_log_table(spark, dest, "client_ip string, rule_id bigint")
+
+
 def export_logs_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored log as a JSON document; the documents are written as text."""
     docs = maintenance.export_json(_logs(spark, tables_dir))

@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens import schema as S
 from runlens.functions.records import utc_date
@@ -103,12 +104,12 @@ def write_rule_table(rules: DataFrame, path: str, mode: str = "overwrite") -> Da
     return shaped.where(refused)
 
 
-def read_log_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_log_table(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
     """Reads a table written by :func:`write_log_table` under its columns.
 
+    ``extra`` declares further columns as DDL, such as ``"client_ip string"``.
     The schema is fixed, so a table that has no rows left can be read too.
     """
     ensure_utc(spark)
-    wanted = columns or S.RUN_LOG_COLUMNS
-    reader = spark.read.schema(S.RUN_LOG_SCHEMA) if set(wanted) <= set(S.RUN_LOG_COLUMNS) else spark.read
-    return reader.parquet(path).select(*wanted)
+    schema = StructType(S.RUN_LOG_SCHEMA.fields + (StructType.fromDDL(extra).fields if extra else []))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from runlens.operators import models, timeline
-from runlens.operators.rules import best_rule, build_rule_index, label_logs
+from runlens.operators.rules import best_rule, build_rule_index, label_logs, match_rules
 from runlens.sources import tables as T
 
 LOG_DDL = (
@@ -98,6 +98,9 @@ def test_runtime_model_flags_planted_outliers(spark):
         if i % 397 == 0:
             sec *= 20
             planted.add(i)
+        elif i % 401 == 0:
+            sec //= 20
+            planted.add(i)
         rows.append((i, None, f, None, None, None, sec, None, None, "{}"))
     logs = spark.createDataFrame(rows, LOG_DDL)
     scored = models.score_runtimes(logs, models.fit_runtime_model(logs))
@@ -143,18 +146,42 @@ def test_category_suggestions_cover_every_unmatched_log(spark, sf001):
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
 
 
-def test_rule_index_fallbacks_give_the_same_matches(spark, sf001, monkeypatch):
-    from runlens.operators import rules as rule_ops
+def test_rule_index_grows_in_line_with_value_lists(spark, sf0001):
+    # One rule of the table, made up to list 2,000 run files.
+    rules = T.read_rules(spark, T.table_path(sf0001, "log_rules")).where("query.run_file.any_of is not null").limit(1)
+    files = F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.concat(F.lit("/made_up/"), i.cast("string")))
+    rules = rules.withColumn("query", F.col("query").withField("run_file.any_of", files).withField("run_file.negate", F.lit(False)).withField("client_ip", F.lit(None)))
+    entries = build_rule_index(rules).by_value["run_file"]
+    sizes = entries.agg(F.count("*").alias("n"), F.max(F.length(F.to_json("__anchored"))).alias("longest")).first()
+    assert sizes["n"] == 2000 and sizes["longest"] < 1000
+
 
+def test_rule_matches_do_not_depend_on_the_join(spark, sf001):
     logs = T.read_run_logs(spark, T.table_path(sf001, "run_logs"))
     rules = T.read_rules(spark, T.table_path(sf001, "log_rules"))
-
-    def pairs():
-        return sorted(tuple(r) for r in rule_ops.match_rules(logs, rule_ops.build_rule_index(rules)).collect())
-
-    want = pairs()
-    monkeypatch.setattr(rule_ops, "MAX_BROADCAST_INDEX_ROWS", 10)
-    monkeypatch.setattr(rule_ops, "MAX_RESIDUAL_CHUNK", 1)
-    index = rule_ops.build_rule_index(rules)
-    assert not index.broadcast_by_file and len(index.residual) > 1
-    assert pairs() == want and want
+    want = sorted(tuple(r) for r in match_rules(logs, rules).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(tuple(r) for r in match_rules(logs, rules).collect()) == want and want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_concurrency_matches_a_direct_sweep(spark):
+    # Made-up runs: touching ends, hours without a start, the turn of an hour, unknown durations.
+    t0 = dt.datetime(2021, 3, 1, 5)
+    spans = [(0, 60), (60, 60), (30, 10), (3500, 100), (3600, 3600), (7000, 3 * 3600 + 500), (7200, 1), (90, -1), (95, 0), (99, None)]
+    rows = [(i, None, "/a.sh", t0 + dt.timedelta(seconds=s), None, None, n, None, None, "{}") for i, (s, n) in enumerate(spans)]
+    busy = {}
+    for start, length in spans:
+        for second in range(start, start + (length or 0)):
+            busy[second] = busy.get(second, 0) + 1
+    want = set()
+    for hour in {second // 3600 for second in busy}:
+        counts = [n for second, n in busy.items() if second // 3600 == hour]
+        started = sum(1 for s, n in spans if (n or 0) > 0 and s // 3600 == hour)
+        want.add((t0 + dt.timedelta(hours=hour), started, max(counts), float(sum(counts))))
+    got = timeline.run_concurrency_by_hour(spark.createDataFrame(rows, LOG_DDL))
+    assert got.columns == ["hour", "started", "peak_runs", "busy_sec"]
+    assert {tuple(r) for r in got.collect()} == want

@@ -11,9 +11,12 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from runlens.operators import rule_history
 from runlens.plans import batch
 from runlens.plans import params as P
+from runlens.sources import tables as T
 from tests.conftest import data_dir
 
 FIELDS = ["run_title", "run_file", "run_time", "stored_time", "collected_time", "run_sec", "large_category", "medium_category"]
@@ -167,24 +170,35 @@ def test_rule_clusters_match_union_find(spark, sf001):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_history_extended_by_slices_equals_full_rebuild(spark, scale):
-    from pyspark.sql import functions as F
-
-    from runlens.operators import rule_history
-    from runlens.sources import tables as T
-
+def test_edits_loaded_in_any_order_give_one_history(spark, scale):
     tables = data_dir(scale)
     rules = T.read_rules(spark, T.table_path(tables, "log_rules"))
     changes = T.read_rule_changes(spark, T.table_path(tables, "rule_changes"))
-    ordered = sorted({(r["change_time"], r["change_id"]) for r in changes.select("change_time", "change_id").collect()})
-    cut_time, cut_id = ordered[len(ordered) // 2]
-    early = (F.col("change_time") < F.lit(cut_time)) | (
-        (F.col("change_time") == F.lit(cut_time)) & (F.col("change_id") <= F.lit(cut_id))
-    )
-    history = rule_history.snapshot_versions(rules, P.RULES_SNAPSHOT_TIME)
-    history = rule_history.extend_rule_versions(history, changes.where(early)).checkpoint()
-    history = rule_history.extend_rule_versions(history, changes.where(~early)).checkpoint()
-    history = rule_history.extend_rule_versions(history, changes.where(~early))  # loaded again: no change
-    full = rule_history.rule_versions(rules, changes, P.RULES_SNAPSHOT_TIME)
-    cols = rule_history.VERSION_COLUMNS + ["is_initial"]
-    assert sorted(tuple(r) for r in history.select(cols).collect()) == sorted(tuple(r) for r in full.select(cols).collect())
+    middle = sorted(r["change_time"] for r in changes.select("change_time").collect())[changes.count() // 2]
+    early, late = changes.where(F.col("change_time") < F.lit(middle)), changes.where(F.col("change_time") >= F.lit(middle))
+    start = rule_history.start_history(rules, P.RULES_SNAPSHOT_TIME)
+    want = sorted(map(str, rule_history.extend_history(start, changes).collect()))
+    for parts in ([early, late, early], [late, early]):
+        history = start
+        for part in parts:
+            history = rule_history.extend_history(history, part).checkpoint()
+        assert sorted(map(str, history.collect())) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_outcomes_of_rule_submissions_match_direct_replay(spark, scale):
+    tables = data_dir(scale)
+    table, outcomes = {}, {}
+    submissions = [{**r, "change_id": None, "action": "upsert"} for r in _load(tables, "log_rules")]
+    for s in submissions + _ordered_changes(_load(tables, "rule_changes")):
+        rule_id, key = s["rule_id"], (s["rule_id"], s["change_id"])
+        if s["action"] == "delete":
+            outcomes[key] = "deleted" if table.pop(rule_id, None) else "not_found"
+        elif _refused(s["query"]):
+            outcomes[key] = "refused"
+        else:
+            outcomes[key] = "updated" if rule_id in table else "created"
+            table[rule_id] = key
+    got = batch.apply_rule_changes(spark, tables).collect()
+    assert {(r["rule_id"], r["change_id"]): r["outcome"] for r in got} == outcomes and len(got) == len(outcomes)
+    assert {(r["rule_id"], r["change_id"]) for r in got if r["in_force"]} == set(table.values())
