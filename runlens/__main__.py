@@ -19,7 +19,7 @@ def jobs() -> dict:
     found = {}
     for module in (batch, streams, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_") and name != "message_source":
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = fn
     return found
 

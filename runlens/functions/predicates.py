@@ -75,14 +75,6 @@ def must_not(*predicates: Column) -> Column:
     return keep
 
 
-def all_of(*predicates: Column) -> Column:
-    """All predicates hold."""
-    cond = match_all()
-    for p in predicates:
-        cond = cond & F.coalesce(p, F.lit(False))
-    return cond
-
-
 def searchable_terms(df: DataFrame, field: str, values: Sequence) -> Column:
     """``terms`` on a field that may not be declared in ``df``.
 

@@ -104,10 +104,11 @@ def coerce_int(kind: Column, text: Column) -> Column:
 
 
 def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the declared columns and ``reject_reason`` decoded from ``value``.
+    """Adds the declared columns, ``dropped_fields`` and ``reject_reason`` decoded from ``value``.
 
-    ``reject_reason`` is null for an accepted payload; the typed fields are
-    meaningful only then.  The payload is parsed once, in its own
+    A malformed field is null and its payload key is in ``dropped_fields``.
+    ``reject_reason`` is ``json`` for a text that is no JSON object, else the
+    first of these keys, and null for an accepted payload.  The payload is parsed once, in its own
     projection; the type and text of each declared key are then read from
     the parsed value, and a last projection validates and types them.
     """
@@ -122,18 +123,20 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & is_whole(F.col("__variant"), F.col(value))
     described = parsed.select(*keep, is_object.alias("__object"), *looked_up)
     typed: dict[str, Column] = {}
-    reason = F.when(~F.col("__object"), F.lit("json"))
+    malformed = []
     for i, key in enumerate(S.VALIDATION_ORDER):
         _, kind_name, text_name = _field_columns(i)
         kind, text = F.col(kind_name), F.col(text_name)
         present = kind.isNotNull() & (kind != F.lit("VOID"))
         ok, val = _validated(kind, text, key)
-        typed[_KEY_TO_COLUMN[key]] = F.when(present, val)
-        reason = reason.when(present & ~F.coalesce(ok, F.lit(False)), F.lit(key))
+        well_formed = F.coalesce(ok, F.lit(False))
+        typed[_KEY_TO_COLUMN[key]] = F.when(present & well_formed, val)
+        malformed.append(F.when(F.col("__object") & present & ~well_formed, F.lit(key)))
     # Computed once: a later filter such as ``reject_reason IS NULL`` must not
     # carry a copy of the whole decoding down to the scan.
     result = {name: typed[name].cast(dtype) for name, _, dtype in S.DECLARED_FIELDS}
-    result["reject_reason"] = reason
+    result["dropped_fields"] = F.array_compact(F.array(*malformed))
+    result["reject_reason"] = F.when(~F.col("__object"), F.lit("json")).otherwise(F.coalesce(*malformed))
     return with_computed(described, result).select(*keep, *result)
 
 

@@ -174,8 +174,3 @@ def windowed_ranking(logs: DataFrame, width: str = "10 minutes", size: int = 10)
     )
     ranked = top_per_group(buckets, ["window_start"], [F.desc("doc_count"), F.asc("run_file")], size)
     return ranked.select("window_start", F.col("rank").cast("int"), "run_file", "doc_count", "rank_sum")
-
-
-def per_day(df: DataFrame, ts: str, name: str = "day") -> Column:
-    """UTC date of ``ts`` named ``name``."""
-    return utc_date(F.col(ts)).alias(name)

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.predicates import between, exclude_values, match_all, must_not, searchable_terms, terms
+from runlens.functions.predicates import exclude_values, match_all, must_not, searchable_terms, terms
 from runlens.functions.records import normalised_address
 from runlens.operators import aggregate as agg
 from runlens.operators import graph, maintenance, messages, rule_history, rules, search, timeline
@@ -29,6 +29,11 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_run_logs(spark, T.table_path(tables_dir, "run_logs"))
 
 
+def _logs_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored logs saved in the ranking window."""
+    return T.read_run_logs(spark, T.table_path(tables_dir, "run_logs"), P.RANK_RANGE)
+
+
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_rules(spark, T.table_path(tables_dir, "log_rules"))
 
@@ -42,13 +47,13 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest run files saved in the ranking window, with total run seconds."""
-    return agg.rank_files(_logs(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE)
+    return agg.rank_files(_logs_in_window(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE)
 
 
 def rank_files_by_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking window's run files ordered by total run seconds, then count."""
     return agg.rank_files(
-        _logs(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE, order_by=("rank_sum", "doc_count")
+        _logs_in_window(spark, tables_dir), *P.RANK_RANGE, size=P.TOP_SIZE, order_by=("rank_sum", "doc_count")
     )
 
 
@@ -59,24 +64,17 @@ def terms_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sum_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total run seconds of all runs saved in the ranking window."""
-    window = agg.in_range(_logs(spark, tables_dir).select("stored_time", "run_sec"), "stored_time", *P.RANK_RANGE)
-    return window.agg(agg.sum_or_zero("run_sec", "double").alias("rank_sum"))
+    return _logs_in_window(spark, tables_dir).agg(agg.sum_or_zero("run_sec", "double").alias("rank_sum"))
 
 
 def hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of stored logs saved in the ranking window."""
-    logs = _logs(spark, tables_dir).select("stored_time")
-    return agg.hit_count(logs, _range_pred())
-
-
-def _range_pred():
-    return between("stored_time", *P.RANK_RANGE)
+    return agg.hit_count(_logs_in_window(spark, tables_dir), match_all())
 
 
 def other_doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-window runs in the run-file buckets cut off by the top-ten ranking."""
-    window = agg.in_range(_logs(spark, tables_dir).select("run_file", "stored_time"), "stored_time", *P.RANK_RANGE)
-    return agg.other_doc_count(window, "run_file", P.TOP_SIZE)
+    return agg.other_doc_count(_logs_in_window(spark, tables_dir), "run_file", P.TOP_SIZE)
 
 
 def top_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,13 +171,13 @@ def page_latest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest runs among those saved in the ranking window."""
-    logs = _logs(spark, tables_dir).select("log_id", "run_file", "run_time", "stored_time")
-    return search.search(logs, _range_pred(), search.newest_first("run_time"), P.TOP_SIZE)
+    logs = _logs_in_window(spark, tables_dir).select("log_id", "run_file", "run_time", "stored_time")
+    return search.search(logs, match_all(), search.newest_first("run_time"), P.TOP_SIZE)
 
 
 def range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored logs saved in the ranking window, bounds inclusive."""
-    return _logs(spark, tables_dir).select("log_id", "stored_time").where(_range_pred())
+    return _logs_in_window(spark, tables_dir).select("log_id", "stored_time")
 
 
 def terms_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ DECLARED_FIELDS: list[tuple[str, str, T.DataType]] = [
 ]
 
 DECLARED_COLUMNS = [name for name, _, _ in DECLARED_FIELDS]
-STRING_FIELDS = ["run_title", "run_file", "large_category", "medium_category"]
 
 # Text formats of the declared date fields.
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"

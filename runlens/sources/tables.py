@@ -9,6 +9,7 @@ erase the destination before the read finishes.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlens import schema as S
+from runlens.functions.predicates import between
 from runlens.functions.records import utc_date
 from runlens.operators.rules import is_refused
 from runlens.session import ensure_utc
@@ -33,9 +35,19 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The stored log table; extra partition columns are dropped."""
-    return _read(spark, path, S.RUN_LOG_SCHEMA).select(*S.RUN_LOG_COLUMNS)
+def read_run_logs(spark: SparkSession, path: str, saved: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """The stored log table; extra partition columns are dropped.
+
+    ``saved`` keeps the logs stored in that range, both bounds included.  On a
+    table partitioned by the date of storing, other dates are not read.
+    """
+    logs = _read(spark, path, S.RUN_LOG_SCHEMA)
+    if saved:
+        logs = logs.where(between("stored_time", *saved))
+        if STORED_DATE in logs.columns:
+            first, last = (utc_date(F.lit(bound)) for bound in saved)
+            logs = logs.where(F.col(STORED_DATE).between(first, last))
+    return logs.select(*S.RUN_LOG_COLUMNS)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -76,20 +88,14 @@ def with_stored_date(df: DataFrame) -> DataFrame:
     return df.withColumn(STORED_DATE, utc_date(F.col("stored_time")))
 
 
-def write_log_table(df: DataFrame, path: str, mode: str = "overwrite", extra_partitions: list[str] | None = None) -> None:
-    """Writes logs partitioned by the UTC date they were stored.
+def write_log_table(df: DataFrame, path: str) -> None:
+    """Writes logs partitioned by the UTC date they were stored, in place of what ``path`` holds.
 
-    With ``extra_partitions`` (such as an ingest batch id) the write replaces
-    only the partitions present in ``df``, which makes a replayed write
-    idempotent.  Rows are gathered by date and sorted by the time they were
-    stored, so a date has few files and each covers a short range of times.
+    Rows are gathered by date and sorted by the time they were stored, so a
+    date has few files and each covers a short range of times.
     """
-    out = with_stored_date(df).hint("rebalance", STORED_DATE)
-    out = out.sortWithinPartitions(STORED_DATE, *(extra_partitions or []), "stored_time")
-    writer = out.write.mode(mode)
-    if extra_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(STORED_DATE, *(extra_partitions or [])).parquet(path)
+    out = with_stored_date(df).hint("rebalance", STORED_DATE).sortWithinPartitions(STORED_DATE, "stored_time")
+    out.write.mode("overwrite").partitionBy(STORED_DATE).parquet(path)
 
 
 def write_rule_table(rules: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -1,227 +1,168 @@
 """Ingest of the log topic into the stored log table, as a stream or a batch.
 
-Both paths run the same per-record steps on a set of distinct records:
+Both paths run the same steps on records not seen before:
 
 1. decode and validate the payload (``functions.records``);
 2. send refused records to a quarantine table with their reason;
 3. stamp ``stored_time`` from the broker clock when the record has none;
 4. give each record a log id packed from its partition and offset, so
    reruns and replays produce the same id;
-5. label it with the winning rule of the rule table as it is at that moment;
+5. match it with the rule table as it is at that moment: the winning rule
+   labels it, and every matching rule gives an alert where alerts are kept;
 6. write it partitioned by stored date.
 
-The stream de-duplicates records landed twice with Spark's streaming
-deduplication (state kept in the checkpoint), re-reads the rule table for
-every micro-batch, and writes each micro-batch into its own
-``ingest_batch`` partitions with dynamic partition overwrite: a micro-batch
-replayed after a failure replaces exactly what its first attempt wrote, so
-a restart at any point neither loses nor repeats rows.
+Each micro-batch writes a folder of its own in every table and replaces that
+folder when it runs again, so a restart at any point neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens import schema as S
-from runlens.functions.records import with_decoded
-from runlens.operators.messages import RECORD_KEY, record_log_id, rejected_records, stamped_records
-from runlens.operators.rules import label_logs
-from runlens.session import ensure_utc
-from runlens.sources.tables import STORED_DATE, read_messages, read_rules, with_stored_date
+from runlens.functions.records import stamp_stored_time, with_decoded
+from runlens.operators.messages import RECORD_KEY, dedupe_redelivered, record_log_id, rejected_records
+from runlens.operators.rules import apply_winner_labels, build_rule_index, with_matched_rules
+from runlens.sources.tables import read_log_table, read_messages, read_rules, write_log_table
+from runlens.streaming import source
 
 BATCH_COLUMN = "ingest_batch"
+# Folder of records that were refused first and stored later without their malformed fields.
+SALVAGED = -1
 
+QUARANTINE_SCHEMA = "msg_partition int, msg_offset bigint, reason string, value string"
+ALERT_SCHEMA = "msg_partition int, msg_offset bigint, rule_id bigint, priority int"
+PROGRESS_COLUMNS = ["msg_partition", "next_offset", "stored", "rejected", "alerts"]
 
-def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic records (Parquet files under ``source``) as a stream, in file order."""
-    ensure_utc(spark)
-    reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
 
+def batch_folder(table: str, batch_id: int) -> str:
+    """The part of ``table`` that one micro-batch writes and may replace."""
+    return f"{table}/{BATCH_COLUMN}={batch_id}"
 
-def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
-    """The log topic read straight from Kafka, under the landed-record columns.
 
-    Needs the Spark Kafka connector on the classpath.
-    """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-    )
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    ensure_utc(spark)
-    return from_kafka_records(reader.load())
-
-
-def from_kafka_records(raw: DataFrame) -> DataFrame:
-    """Kafka source rows (binary key and value, partition, offset, timestamp) as landed records."""
-    return raw.select(
-        F.col("partition").cast("int").alias("msg_partition"),
-        F.col("offset").cast("bigint").alias("msg_offset"),
-        F.col("timestamp").cast("timestamp").alias("msg_time"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-    )
-
-
-def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
-    """Starts a stream whose stateful steps use ``state_partitions`` partitions.
-
-    A new query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it starts (a restart keeps the
-    number in its checkpoint).  The default is one per core of the cluster,
-    which keeps state spread without paying for hundreds of tiny stores on
-    a small cluster.  The running query keeps its own copy of the settings,
-    so the session value is restored right after the start.
-    """
-    wanted = state_partitions or spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def matched_records(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct records decoded and stamped, with the rules that match each."""
+    decoded = with_decoded(records, "value").withColumnRenamed("value", "source_doc")
+    stamped = decoded.withColumn("stored_time", stamp_stored_time(F.col("stored_time"), F.col("msg_time")))
+    return with_matched_rules(stamped, build_rule_index(rules), "matched_rules")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); works on batches and streams alike."""
-    return records.dropDuplicates(RECORD_KEY)
+def stored_rows(matched: DataFrame, *extra: str) -> DataFrame:
+    """Rows of the stored log table, labelled by the winning rule, with ``extra`` columns."""
+    won = matched.withColumn("winner", F.get("matched_rules", F.lit(0))).withColumn("log_id", record_log_id())
+    return apply_winner_labels(won).select(*S.STORED_LOG_COLUMNS, *extra)
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Distinct records with typed fields, ``reject_reason`` and ``source_doc``."""
-    return with_decoded(records, "value").withColumnRenamed("value", "source_doc")
-
-
-def split_decoded(decoded: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows, quarantine rows) of decoded records."""
-    stored = stamped_records(decoded).withColumn("log_id", record_log_id())
-    labelled = label_logs(stored, rules).select(*S.STORED_LOG_COLUMNS)
-    return labelled, rejected_records(decoded)
-
-
-def ingest_frames(records: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows, quarantine rows) for a set of distinct records."""
-    return split_decoded(decode_records(records), rules)
-
-
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
+def alert_rows(matched: DataFrame) -> DataFrame:
+    """One row for each accepted record and rule that matches it."""
+    accepted = matched.where(F.col("reject_reason").isNull())
+    return accepted.select(*RECORD_KEY, F.explode("matched_rules").alias("rule")).select(
+        *RECORD_KEY, "rule.rule_id", "rule.priority"
     )
 
 
-def ingest_micro_batch(records: DataFrame, batch_id: int, rules_path: str, output: str, quarantine: str) -> None:
-    """Processes one micro-batch of distinct records; safe to replay."""
-    spark = records.sparkSession
-    decoded = decode_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+def write_records(
+    records: DataFrame, batch_id: int, rules_path: str, output: str, quarantine: str, alerts: str | None = None
+) -> None:
+    """Decodes and matches distinct records once and writes them to all tables."""
+    matched = matched_records(records, read_rules(records.sparkSession, rules_path)).drop("msg_key", "msg_time")
+    # Kept on the executors for the writes below; lost parts are computed again.
+    matched = matched.persist(StorageLevel.DISK_ONLY)
     try:
-        stored, rejected = split_decoded(decoded, read_rules(spark, rules_path))
-        batch = F.lit(batch_id).cast("bigint")
-        _write_batch(with_stored_date(stored).withColumn(BATCH_COLUMN, batch), output, [STORED_DATE, BATCH_COLUMN])
-        _write_batch(rejected.withColumn(BATCH_COLUMN, batch), quarantine, [BATCH_COLUMN])
+        write_log_table(stored_rows(matched.where(F.col("reject_reason").isNull())), batch_folder(output, batch_id))
+        rejected_records(matched).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        if alerts:
+            alert_rows(matched).write.mode("overwrite").parquet(batch_folder(alerts, batch_id))
     finally:
-        decoded.unpersist()
+        matched.unpersist()
 
 
 def start_ingest_stream(
-    spark: SparkSession,
-    source: str,
+    records: DataFrame,
     rules_path: str,
     output: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    state_partitions: int | None = None,
+    alerts: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Starts the streaming ingest; call ``awaitTermination`` or ``stop`` on the result.
+    """Starts the streaming ingest of any stream of topic records.
 
-    ``checkpoint`` holds the source offsets and the de-duplication state;
-    restarting with the same checkpoint resumes where the last committed
-    micro-batch ended.
+    The rule table is read again for every micro-batch.  With ``alerts`` each
+    match of a record and a rule is written there too.  See
+    :func:`source.start` for ``checkpoint`` and ``trigger``.
     """
-    stream = distinct_records(message_stream(spark, source, max_files_per_trigger))
-    writer = (
-        stream.writeStream.foreachBatch(
-            lambda df, batch_id: ingest_micro_batch(df, batch_id, rules_path, output, quarantine)
-        )
-        .option("checkpointLocation", checkpoint)
+    return source.start(
+        records,
+        lambda new, batch_id: write_records(new, batch_id, rules_path, output, quarantine, alerts),
+        checkpoint,
+        trigger,
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return start_with_state_partitions(spark, writer, state_partitions)
-
 
-def run_ingest_stream(spark: SparkSession, source: str, rules_path: str, output: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Drains everything landed under ``source`` into the log table, then returns."""
-    start_ingest_stream(
-        spark, source, rules_path, output, quarantine, checkpoint, max_files_per_trigger
-    ).awaitTermination()
 
-
-def run_ingest_batch(spark: SparkSession, source: str, rules_path: str, output: str, quarantine: str) -> None:
+def run_ingest_batch(spark: SparkSession, messages_path: str, rules_path: str, output: str, quarantine: str) -> None:
     """Loads one landed folder of records in one batch.
 
-    Writes the same rows as the streaming ingest.  The output and quarantine
-    are replaced as a whole, so a rerun on the same input leaves the same
-    tables.
+    Writes the same rows as the streaming ingest; a rerun replaces them.
     """
-    # The decoded records feed two writes; keeping them on executor disk
-    # avoids a second shuffle and decode, and a lost executor's blocks are
-    # recomputed from the source.
-    decoded = decode_records(distinct_records(read_messages(spark, source))).persist(StorageLevel.DISK_ONLY)
-    try:
-        stored, rejected = split_decoded(decoded, read_rules(spark, rules_path))
-        with_stored_date(stored).write.mode("overwrite").partitionBy(STORED_DATE).parquet(output)
-        rejected.write.mode("overwrite").parquet(quarantine)
-    finally:
-        decoded.unpersist()
-
-
-STORED_SCHEMA = T.StructType(
-    [T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())]
-    + list(S.RUN_LOG_SCHEMA.fields)
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+    write_records(dedupe_redelivered(read_messages(spark, messages_path)), 0, rules_path, output, quarantine)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        # Nothing was written yet (for example, no record was refused).
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def salvage_rejected(spark: SparkSession, messages_path: str, rules_path: str, output: str) -> DataFrame:
+    """Adds refused records to the stored log table without their malformed fields.
+
+    Records that are no JSON object stay refused.  ``dropped_fields`` of the
+    result lists the payload keys left out.  A rerun replaces the rows.
+    """
+    refused = with_decoded(dedupe_redelivered(read_messages(spark, messages_path)), "value")
+    partly_good = refused.where(F.size("dropped_fields") > 0).select(*S.MESSAGE_SCHEMA.fieldNames())
+    matched = matched_records(partly_good, read_rules(spark, rules_path))
+    folder = batch_folder(output, SALVAGED)
+    write_log_table(stored_rows(matched, "dropped_fields"), folder)
+    extra = "msg_partition int, msg_offset bigint, dropped_fields array<string>"
+    return read_log_table(spark, folder, extra).select(*S.STORED_LOG_COLUMNS, "dropped_fields")
 
 
 def read_stored(spark: SparkSession, output: str) -> DataFrame:
-    """The stored log table written by either ingest, under its columns."""
-    return _read_or_empty(spark, output, STORED_SCHEMA)
+    """The stored log table written by the ingest, under its columns."""
+    return read_log_table(spark, output, "msg_partition int, msg_offset bigint").select(*S.STORED_LOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Refused records: key, reason and payload."""
-    return _read_or_empty(spark, quarantine, QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).drop(BATCH_COLUMN)
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """All alerts emitted so far."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts).drop(BATCH_COLUMN)
+
+
+def read_progress(spark: SparkSession, output: str, quarantine: str, alerts: str) -> DataFrame:
+    """Per topic partition: the next offset, and the rows of the three kept tables.
+
+    Reads no more of the tables than the record keys.
+    """
+    parts = [
+        table.select(
+            *RECORD_KEY, *[F.lit(int(name == column)).alias(column) for column in ("stored", "rejected", "alerts")]
+        )
+        for name, table in {
+            "stored": read_stored(spark, output),
+            "rejected": read_quarantine(spark, quarantine),
+            "alerts": read_alerts(spark, alerts),
+        }.items()
+    ]
+    return (
+        parts[0].unionByName(parts[1]).unionByName(parts[2])
+        .groupBy("msg_partition")
+        .agg(
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            *[F.sum(name).alias(name) for name in ("stored", "rejected", "alerts")],
+        )
+        .select(*PROGRESS_COLUMNS)
+    )

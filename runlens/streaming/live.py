@@ -1,295 +1,208 @@
 """Continuous reports over the log topic.
 
-Every query here reads distinct, accepted records (copies at one partition
-and offset count once, as in the ingest) and keeps its running state in the
-query's checkpoint, so a stop and restart resumes the same totals.
-
-Results leave each micro-batch through ``foreachBatch`` into a keyed result
-table stored as one partition per micro-batch (``ingest_batch``), written
-with dynamic partition overwrite: replaying a micro-batch replaces its own
-partition.  Readers resolve the table to the newest row per key, which is an
-upsert of the keyed result without a table format that supports MERGE.
+A report turns records into rows and merges rows by key.  Each micro-batch
+writes its merged rows to a folder of its own in the result table, and every
+so often one that takes in all folders before it; readers merge from there on.
+So the table is brought up to date in place, a reader never has many folders
+to merge, and a micro-batch that runs again replaces its own rows.  No running
+state is kept beside the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from runlens import schema as S
 from runlens.functions.predicates import between
 from runlens.operators.aggregate import sum_or_zero
 from runlens.operators.messages import decoded_distinct
-from runlens.operators.rules import build_rule_index, with_matched_rules
-from runlens.sources.tables import read_rules, refuse_overlap
-from runlens.streaming.ingest import BATCH_COLUMN, message_stream, start_with_state_partitions
-
-
-def accepted_stream(
-    spark: SparkSession,
-    source: str,
-    columns: list[str],
-    where: Column | None = None,
-    max_files_per_trigger: int | None = None,
-    distinct: bool = True,
-) -> DataFrame:
-    """Distinct accepted records of the topic with ``columns``, ``stored_time`` stamped.
-
-    Records are decoded and narrowed before the streaming de-duplication, so
-    its state holds only the keys of records a report counts (for example,
-    only records saved in the ranking window) and no payload is shuffled.
-    """
-    accepted = F.col("reject_reason").isNull()
-    return decoded_distinct(
-        message_stream(spark, source, max_files_per_trigger),
-        columns,
-        accepted & where if where is not None else accepted,
-        distinct,
-    )
+from runlens.sources.tables import read_rules
+from runlens.streaming import source
+from runlens.streaming.ingest import BATCH_COLUMN, alert_rows, batch_folder, matched_records
 
+# Every so many micro-batches the folders of a result table are merged into one.
+MERGE_EVERY = 50
 
-def write_keyed_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Writes one micro-batch of (key, value) rows as its own replaceable partition."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(table)
-    )
 
+@dataclass(frozen=True)
+class Report:
+    """``rows`` of a set of new records, and ``merge`` for rows of any number of sets."""
 
-def read_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key of a table written by :func:`write_keyed_batch`.
+    schema: str
+    rows: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
-    One grouped aggregation; each key keeps the row of its latest batch.
-    """
-    values = [c for c in schema.fieldNames() if c not in keys]
-    try:
-        parts = spark.read.parquet(table)
-    except AnalysisException:
-        # Nothing was emitted yet, so the table has no files.
-        return spark.createDataFrame([], schema)
-    newest = parts.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
-    )
-    return newest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values]).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
-    )
 
+def _accepted(records: DataFrame, columns: list[str]) -> DataFrame:
+    return decoded_distinct(records, columns, F.col("reject_reason").isNull(), distinct=False)
 
-def compact_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, destination: str, batch_id: int = 0) -> None:
-    """Writes the resolved newest row per key as a single batch to a new location.
 
-    Keyed result tables grow by one partition per micro-batch; compaction
-    (run while the stream is stopped, or into a new table the readers then
-    switch to) keeps reads to one pass over one row per key.
-    """
-    refuse_overlap(table, destination)
-    write_keyed_batch(read_keyed(spark, table, keys, schema), destination, batch_id)
+def _merged_from(batch_id: int) -> int:
+    """The newest micro-batch up to ``batch_id`` that took in all before it."""
+    return (batch_id + 1) // MERGE_EVERY * MERGE_EVERY - 1
 
 
-def _run(stream_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
-    writer = (
-        stream_df.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+def _folders(spark: SparkSession, report: Report, table: str, first: int) -> DataFrame:
+    schema = StructType.fromDDL(f"{report.schema}, {BATCH_COLUMN} bigint")
+    return spark.read.schema(schema).parquet(table).where(F.col(BATCH_COLUMN) >= first)
+
+
+def update_report(report: Report, new: DataFrame, batch_id: int, table: str) -> None:
+    """Writes what one micro-batch of new records adds to the result table."""
+    rows = report.rows(new)
+    if batch_id and _merged_from(batch_id) == batch_id:
+        before = _folders(new.sparkSession, report, table, _merged_from(batch_id - 1))
+        rows = rows.unionByName(before.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN))
+    report.merge(rows).write.mode("overwrite").parquet(batch_folder(table, batch_id))
+
+
+def start_report(
+    records: DataFrame, report: Report, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keeps a report up to date from any stream of topic records; see :func:`source.start`."""
+    return source.start(
+        records, lambda new, batch_id: update_report(report, new, batch_id, table), checkpoint, trigger
     )
-    start_with_state_partitions(stream_df.sparkSession, writer, None).awaitTermination()
 
 
-# ------------------------------------------------------------- rankings
+def read_report(spark: SparkSession, report: Report, table: str) -> DataFrame:
+    """The result table as it stands, one row for each key."""
+    newest = _folders(spark, report, table, -1).agg(F.max(BATCH_COLUMN)).first()[0]
+    return report.merge(_folders(spark, report, table, _merged_from(newest or 0)).drop(BATCH_COLUMN))
 
-RANK_SCHEMA = T.StructType(
-    [
-        T.StructField("run_file", T.StringType()),
-        T.StructField("doc_count", T.LongType()),
-        T.StructField("rank_sum", T.DoubleType()),
-    ]
-)
 
+# ------------------------------------------------------------- rankings
 
-def run_stream_rank_totals(spark: SparkSession, source: str, table: str, checkpoint: str, lo, hi, max_files_per_trigger: int | None = None) -> None:
-    """Keeps running per-file totals of records saved in ``[lo, hi]`` up to date."""
-    records = accepted_stream(
-        spark,
-        source,
-        ["run_file", "stored_time", "run_sec"],
-        between("stored_time", lo, hi) & F.col("run_file").isNotNull(),
-        max_files_per_trigger,
-    )
-    totals = (
-        records.groupBy("run_file")
-        .agg(F.count(F.lit(1)).alias("doc_count"), sum_or_zero("run_sec", "double").alias("rank_sum"))
-    )
-    _run(totals, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "update")
 
+def file_totals(lo: datetime, hi: datetime) -> Report:
+    """Records saved in ``[lo, hi]`` and their run seconds, for each run file."""
 
-def read_rank(spark: SparkSession, table: str, size: int = 10) -> DataFrame:
-    """The ``size`` busiest files of the running totals, ties by file name."""
-    totals = read_keyed(spark, table, ["run_file"], RANK_SCHEMA)
-    return totals.orderBy(F.desc("doc_count"), F.asc("run_file")).limit(size)
+    def rows(new: DataFrame) -> DataFrame:
+        saved = _accepted(new, ["run_file", "stored_time", "run_sec"])
+        return saved.where(between("stored_time", lo, hi) & F.col("run_file").isNotNull()).select(
+            "run_file", F.lit(1).cast("bigint").alias("doc_count"), F.col("run_sec").cast("double").alias("rank_sum")
+        )
 
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("run_file").agg(
+            F.sum("doc_count").alias("doc_count"), sum_or_zero("rank_sum", "double").alias("rank_sum")
+        )
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("run_file", T.StringType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("run_sec_total", T.LongType()),
-    ]
-)
+    return Report("run_file string, doc_count bigint, rank_sum double", rows, merge)
 
 
-def run_hourly_file_totals(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Keeps per (hour of run time, run file) totals up to date.
+def busiest(totals: DataFrame, size: int = 10) -> DataFrame:
+    """The ``size`` busiest files of :func:`file_totals`, ties by file name."""
+    return totals.orderBy(F.desc("doc_count"), F.asc("run_file")).limit(size)
 
-    No watermark: a record counts in its own hour however late it arrives,
-    so the state holds one row per (hour, file), the size of the result.
-    """
-    records = accepted_stream(
-        spark,
-        source,
-        ["run_file", "run_time", "run_sec"],
-        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
-        max_files_per_trigger,
+
+def _hourly_rows(new: DataFrame) -> DataFrame:
+    timed = _accepted(new, ["run_file", "run_time", "run_sec"])
+    return timed.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull()).select(
+        F.date_trunc("hour", "run_time").alias("hour"),
+        "run_file",
+        F.lit(1).cast("bigint").alias("records"),
+        F.col("run_sec").cast("bigint").alias("run_sec_total"),
     )
-    totals = (
-        records.groupBy(F.date_trunc("hour", "run_time").alias("hour"), "run_file")
-        .agg(F.count(F.lit(1)).alias("records"), sum_or_zero("run_sec").alias("run_sec_total"))
+
+
+def _merge_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour", "run_file").agg(
+        F.sum("records").alias("records"), sum_or_zero("run_sec_total").alias("run_sec_total")
     )
-    _run(totals, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "update")
-
-
-LATEST_RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("run_file", T.StringType()),
-        T.StructField("run_time", T.TimestampType()),
-        T.StructField("run_title", T.StringType()),
-        T.StructField("run_sec", T.IntegerType()),
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-    ]
+
+
+# Records and run seconds for each hour of run time and run file.  A record
+# counts in its own hour however late it arrives.
+HOURLY_FILE_TOTALS = Report(
+    "hour timestamp, run_file string, records bigint, run_sec_total bigint", _hourly_rows, _merge_hours
 )
 
+_LATEST_ORDER = ["run_time", "msg_time", "msg_partition", "msg_offset", "run_title", "run_sec"]
 
-def run_latest_run_per_file(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Upserts, per run file, the record with the latest run.
 
-    Ties on run time go to the later delivery, then the larger partition,
-    then the larger offset; a late record replaces the row only if it wins.
-    The state is one row per run file.  Copies landed twice are identical,
-    so they cannot change a maximum and need no de-duplication state.
-    """
-    records = accepted_stream(
-        spark,
-        source,
-        ["run_file", "run_time", "msg_time", "run_title", "run_sec"],
-        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
-        max_files_per_trigger,
-        distinct=False,
-    )
-    order = F.struct("run_time", "msg_time", "msg_partition", "msg_offset", "run_title", "run_sec")
-    latest = (
-        records.groupBy("run_file")
-        .agg(F.max(order).alias("w"))
-        .select(
-            "run_file", "w.run_time", "w.run_title", "w.run_sec", "w.msg_partition", "w.msg_offset"
-        )
-    )
-    _run(latest, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "update")
+def _run_rows(new: DataFrame) -> DataFrame:
+    runs = _accepted(new, ["run_file", "run_time", "msg_time", "run_title", "run_sec"])
+    return runs.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull()).select("run_file", *_LATEST_ORDER)
+
+
+def _merge_latest(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("run_file").agg(F.max(F.struct(*_LATEST_ORDER)).alias("latest")).select("run_file", "latest.*")
 
 
-WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("run_file", T.StringType()),
-        T.StructField("records", T.LongType()),
-    ]
+# The latest run of each run file; ties on run time go to the later delivery,
+# then the larger partition, then the larger offset.
+LATEST_RUNS = Report(
+    "run_file string, run_time timestamp, msg_time timestamp, msg_partition int, msg_offset bigint, "
+    "run_title string, run_sec int",
+    _run_rows,
+    _merge_latest,
 )
 
 
-def run_watermarked_window_counts(
-    spark: SparkSession,
-    source: str,
+# -------------------------------------------------------------- windows
+
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, run_file string, records bigint"
+
+
+def start_window_counts(
+    records: DataFrame,
     table: str,
     checkpoint: str,
     width: str = "10 minutes",
     lateness: str = "1 hour",
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Ten-minute run counts per file that close after a lateness allowance.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run counts per file and time window that close after a lateness allowance.
 
     The watermark trails the largest run time seen by ``lateness``; a window
     is emitted once, when the watermark passes its end, and records for an
-    already closed window are dropped.  State is bounded by the open windows.
+    already closed window are dropped.  Copies of a record are recognised
+    until then too, so all state is bounded by the open windows.
     """
-    records = accepted_stream(
-        spark,
-        source,
-        ["run_file", "run_time"],
-        F.col("run_file").isNotNull() & F.col("run_time").isNotNull(),
-        max_files_per_trigger,
-    )
+    runs = _accepted(records, ["run_file", "run_time"])
     counts = (
-        records.withWatermark("run_time", lateness)
+        runs.where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull())
+        .withWatermark("run_time", lateness)
+        .dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"])
         .groupBy(F.window("run_time", width), "run_file")
         .agg(F.count(F.lit(1)).alias("records"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "run_file",
-            "records",
-        )
+        .select("window.start", "window.end", "run_file", "records")
+        .toDF("window_start", "window_end", "run_file", "records")
+    )
+    writer = (
+        counts.writeStream.outputMode("append")
+        .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(batch_folder(table, batch_id)))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
     )
-    _run(counts, lambda df, batch_id: write_keyed_batch(df, table, batch_id), checkpoint, "append")
+    return source.start_with_state_partitions(writer, records.sparkSession)
 
 
 def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """Closed windows emitted so far."""
-    return read_keyed(spark, table, ["window_start", "run_file"], WINDOW_SCHEMA)
+    return spark.read.schema(WINDOW_SCHEMA).parquet(table).drop(BATCH_COLUMN)
 
 
 # ---------------------------------------------------------------- alerts
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("rule_id", T.LongType()),
-        T.StructField("priority", T.IntegerType()),
-    ]
-)
-
-
-def alert_micro_batch(records: DataFrame, batch_id: int, rules_path: str, table: str) -> None:
-    """Matches one micro-batch against the rule table as it is now; safe to replay."""
-    rules = read_rules(records.sparkSession, rules_path)
-    matched = with_matched_rules(records, build_rule_index(rules), "__matched")
-    alerts = matched.select("msg_partition", "msg_offset", F.explode("__matched").alias("r")).select(
-        "msg_partition", "msg_offset", F.col("r.rule_id").alias("rule_id"), F.col("r.priority").alias("priority")
-    )
-    write_keyed_batch(alerts, table, batch_id)
-
 
-def run_match_message_stream(spark: SparkSession, source: str, rules_path: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Emits one alert per (record, matching rule) as records arrive."""
-    records = accepted_stream(spark, source, S.DECLARED_COLUMNS, None, max_files_per_trigger)
-    _run(
-        records,
-        lambda df, batch_id: alert_micro_batch(df, batch_id, rules_path, table),
-        checkpoint,
-        "append",
-    )
+def start_alerts(
+    records: DataFrame, rules_path: str, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Emits one alert for each new record and rule that matches it.
 
+    Rules are those of the table at that moment; see :func:`source.start`.
+    """
 
-def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    """All alerts emitted so far."""
-    return read_keyed(spark, table, ["msg_partition", "msg_offset", "rule_id"], ALERT_SCHEMA)
+    def match(new: DataFrame, batch_id: int) -> None:
+        matched = matched_records(new, read_rules(new.sparkSession, rules_path))
+        alert_rows(matched).write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
+    return source.start(records, match, checkpoint, trigger)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from runlens import schema as S
 from runlens.operators import aggregate as agg
 from runlens.operators import messages as M
 from runlens.operators.rules import build_rule_index, with_matched_rules
+from runlens.plans import batch
 from runlens.plans import params as P
 from runlens.sources import tables as T
-from runlens.streaming import ingest, live
+from runlens.streaming import ingest, live, source
 
 
 def land_in_parts(tables: str, landing: str, parts: int) -> list[str]:
@@ -55,26 +58,44 @@ def test_stream_survives_restarts_and_replays(spark, sf001, scratch_dir, batch_s
     staged = f"{scratch_dir}/staged"
     os.makedirs(staged)
     rules = T.table_path(sf001, "log_rules")
-    out, quarantine, checkpoint = f"{scratch_dir}/logs", f"{scratch_dir}/q", f"{scratch_dir}/ck"
+    out, quarantine, checkpoint, alerts = (f"{scratch_dir}/{name}" for name in ("logs", "q", "ck", "alerts"))
 
     # First run sees two files, one micro-batch each.
     for p in paths[:2]:
         os.link(p, f"{staged}/{os.path.basename(p)}")
-    ingest.run_ingest_stream(spark, staged, rules, out, quarantine, checkpoint, max_files_per_trigger=1)
+    tables = (rules, out, quarantine, checkpoint, alerts)
+    ingest.start_ingest_stream(source.message_stream(spark, staged, 1), *tables).awaitTermination()
     # Forget that the last micro-batch committed: the restart must replay it.
-    commits = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda n: (len(n), n))
+    commits = sorted(os.listdir(f"{checkpoint}/stream/commits"), key=lambda n: (len(n), n))
     last = [c for c in commits if not c.startswith(".")][-1]
-    os.remove(f"{checkpoint}/commits/{last}")
-    if os.path.exists(f"{checkpoint}/commits/.{last}.crc"):
-        os.remove(f"{checkpoint}/commits/.{last}.crc")
-    # Second run: the replayed micro-batch and the third file.
+    os.remove(f"{checkpoint}/stream/commits/{last}")
+    if os.path.exists(f"{checkpoint}/stream/commits/.{last}.crc"):
+        os.remove(f"{checkpoint}/stream/commits/.{last}.crc")
+    # Second run: the replayed micro-batch, the third file, and a copy of the
+    # first one with a time of weeks before.
     os.link(paths[2], f"{staged}/{os.path.basename(paths[2])}")
-    ingest.run_ingest_stream(spark, staged, rules, out, quarantine, checkpoint, max_files_per_trigger=1)
+    late = f"{staged}/late_copy.parquet"
+    shutil.copy(paths[0], late)
+    os.utime(late, (time.time() - 40 * 86400,) * 2)
+    ingest.start_ingest_stream(source.message_stream(spark, staged, 1), *tables).awaitTermination()
 
     stored, rejected = batch_stored
     assert rows_of(ingest.read_stored(spark, out)) == stored
     assert rows_of(ingest.read_quarantine(spark, quarantine)) == rejected
 
+    # What is kept of the records taken grows with the gaps in their offsets.
+    taken = spark.read.parquet(f"{checkpoint}/taken/3")
+    assert taken.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] == len(stored) + len(rejected)
+    gaps = M.offset_progress(T.read_messages(spark, T.table_path(sf001, "log_messages")))
+    assert taken.count() <= gaps.agg(F.sum("missing_offsets") + F.count("*")).first()[0]
+
+    found = {r[0]: r[1:] for r in ingest.read_progress(spark, out, quarantine, alerts).collect()}
+    hits = [r[0] for r in ingest.read_alerts(spark, alerts).collect()]
+    for partition, (next_offset, n_stored, n_rejected, n_alerts) in found.items():
+        assert n_stored == sum(r[0] == partition for r in stored) and n_rejected == sum(r[0] == partition for r in rejected)
+        assert next_offset == max(r[1] for r in stored + rejected if r[0] == partition) + 1
+        assert n_alerts == hits.count(partition) > 0
+
 
 def test_stored_rows_are_distinct_accepted_records(spark, sf001, batch_stored):
     stored, rejected = batch_stored
@@ -91,23 +112,31 @@ def _accepted(spark, tables):
 
 
 def test_stream_rank_equals_batch_ranking(spark, sf001, scratch_dir):
-    source = f"{sf001}/log_messages.parque[t]"
-    live.run_stream_rank_totals(spark, source, f"{scratch_dir}/t", f"{scratch_dir}/ck", *P.RANK_RANGE)
-    got = rows_of(live.read_rank(spark, f"{scratch_dir}/t"))
+    records = source.message_stream(spark, f"{sf001}/log_messages.parque[t]")
+    report = live.file_totals(*P.RANK_RANGE)
+    live.start_report(records, report, f"{scratch_dir}/t", f"{scratch_dir}/ck").awaitTermination()
+    got = rows_of(live.busiest(live.read_report(spark, report, f"{scratch_dir}/t")))
     want = rows_of(agg.rank_files(_accepted(spark, sf001), *P.RANK_RANGE))
     assert got == want and len(got) == 10
 
 
-def test_hourly_totals_and_latest_runs_equal_batch(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("merge_every", [2, 50])
+def test_hourly_totals_and_latest_runs_equal_batch(spark, sf001, scratch_dir, monkeypatch, merge_every):
+    monkeypatch.setattr(live, "MERGE_EVERY", merge_every)
     landing = f"{scratch_dir}/landing"
     land_in_parts(sf001, landing, 3)
-    live.run_hourly_file_totals(spark, landing, f"{scratch_dir}/h", f"{scratch_dir}/hck", max_files_per_trigger=1)
-    got = rows_of(live.read_keyed(spark, f"{scratch_dir}/h", ["hour", "run_file"], live.HOURLY_SCHEMA))
+
+    def run(report, name):
+        records = source.message_stream(spark, landing, 1)
+        live.start_report(records, report, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}_ck").awaitTermination()
+        return live.read_report(spark, report, f"{scratch_dir}/{name}")
+
+    got = rows_of(run(live.HOURLY_FILE_TOTALS, "hours"))
     want = rows_of(M.hourly_file_totals(_accepted(spark, sf001)))
     assert got == want
 
-    live.run_latest_run_per_file(spark, landing, f"{scratch_dir}/l", f"{scratch_dir}/lck", max_files_per_trigger=1)
-    got = rows_of(live.read_keyed(spark, f"{scratch_dir}/l", ["run_file"], live.LATEST_RUN_SCHEMA))
+    latest = run(live.LATEST_RUNS, "latest")
+    got = rows_of(latest.select("run_file", "run_time", "run_title", "run_sec", "msg_partition", "msg_offset"))
     acc = _accepted(spark, sf001).where(F.col("run_file").isNotNull() & F.col("run_time").isNotNull())
     best = acc.groupBy("run_file").agg(
         F.max(F.struct("run_time", "msg_time", "msg_partition", "msg_offset", "run_title", "run_sec")).alias("w")
@@ -120,8 +149,9 @@ def test_alerts_equal_batch_matching(spark, sf001, scratch_dir):
     landing = f"{scratch_dir}/landing"
     land_in_parts(sf001, landing, 2)
     rules_path = T.table_path(sf001, "log_rules")
-    live.run_match_message_stream(spark, landing, rules_path, f"{scratch_dir}/a", f"{scratch_dir}/ck", max_files_per_trigger=1)
-    got = rows_of(live.read_alerts(spark, f"{scratch_dir}/a"))
+    records = source.message_stream(spark, landing, 1)
+    live.start_alerts(records, rules_path, f"{scratch_dir}/a", f"{scratch_dir}/ck").awaitTermination()
+    got = rows_of(ingest.read_alerts(spark, f"{scratch_dir}/a"))
     index = build_rule_index(T.read_rules(spark, rules_path))
     matched = with_matched_rules(_accepted(spark, sf001), index, "m")
     want = rows_of(
@@ -152,23 +182,50 @@ def test_watermark_closes_windows_and_drops_late_records(spark, scratch_dir):
         df = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_time timestamp, msg_key string, value string")
         df.coalesce(1).write.parquet(f"{landing}/b{i}")
         time.sleep(1.2)  # the file source orders files by modification time
-    live.run_watermarked_window_counts(
-        spark, f"{landing}/b*", f"{scratch_dir}/w", f"{scratch_dir}/ck", lateness="1 hour", max_files_per_trigger=1
-    )
+    records = source.message_stream(spark, f"{landing}/b*", 1)
+    live.start_window_counts(records, f"{scratch_dir}/w", f"{scratch_dir}/ck", lateness="1 hour").awaitTermination()
     got = {(r["window_start"], r["records"]) for r in live.read_window_counts(spark, f"{scratch_dir}/w").collect()}
     assert (dt.datetime(2021, 3, 1, 0, 0), 2) in got
     assert (dt.datetime(2021, 3, 1, 5, 0), 1) in got
     assert all(count != 3 for _, count in got)
 
 
-def test_keyed_table_compaction_keeps_newest_rows(spark, scratch_dir):
-    schema = live.RANK_SCHEMA
-    table, compacted = f"{scratch_dir}/t", f"{scratch_dir}/c"
-    live.write_keyed_batch(spark.createDataFrame([("a", 1, 1.0), ("b", 2, 2.0)], schema), table, 0)
-    live.write_keyed_batch(spark.createDataFrame([("a", 3, 4.0)], schema), table, 1)
-    live.compact_keyed(spark, table, ["run_file"], schema, compacted)
-    got = sorted(tuple(r) for r in live.read_keyed(spark, compacted, ["run_file"], schema).collect())
-    assert got == [("a", 3, 4.0), ("b", 2, 2.0)]
+def test_replayed_batch_without_alerts_removes_the_old_ones(spark, sf0001, scratch_dir):
+    rules = T.table_path(sf0001, "log_rules")
+    records = source.message_stream(spark, f"{sf0001}/log_messages.parque[t]")
+    live.start_alerts(records, rules, f"{scratch_dir}/a", f"{scratch_dir}/ck").awaitTermination()
+    assert ingest.read_alerts(spark, f"{scratch_dir}/a").count() > 0
+    for name in ("0", ".0.crc"):
+        os.remove(f"{scratch_dir}/ck/stream/commits/{name}")
+    none = f"{scratch_dir}/no_rules"
+    T.read_rules(spark, rules).limit(0).write.parquet(none)
+    live.start_alerts(records, none, f"{scratch_dir}/a", f"{scratch_dir}/ck").awaitTermination()
+    assert ingest.read_alerts(spark, f"{scratch_dir}/a").count() == 0
+
+
+def test_salvaged_records_lose_only_malformed_fields(spark, sf0001, scratch_dir):
+    # Made-up records: one good, one with two malformed fields, one that is no JSON.
+    values = ['{"run_file": "/a"}', '{"run_file": "/b", "run_sec": "x", "_datetime": "2021-02-30 00:00:00"}', "{"]
+    rows = [(0, i, dt.datetime(2021, 3, 1, 0, 0, 1, 500), None, v) for i, v in enumerate(values)]
+    messages = f"{scratch_dir}/messages"
+    spark.createDataFrame(rows, S.MESSAGE_SCHEMA).write.parquet(messages)
+    rules, logs = T.table_path(sf0001, "log_rules"), f"{scratch_dir}/logs"
+    ingest.run_ingest_batch(spark, messages, rules, logs, f"{scratch_dir}/q")
+    for _ in range(2):
+        saved = ingest.salvage_rejected(spark, messages, rules, logs).collect()
+        assert [(r["msg_offset"], r["run_file"], r["run_sec"], r["dropped_fields"]) for r in saved] == [
+            (1, "/b", None, ["_datetime", "run_sec"])
+        ]
+        assert saved[0]["stored_time"] == dt.datetime(2021, 3, 1, 0, 0, 1)
+        assert sorted(r["msg_offset"] for r in ingest.read_stored(spark, logs).collect()) == [0, 1]
+
+
+def test_range_search_reads_only_its_dates_of_a_written_table(spark, sf0001, scratch_dir):
+    logs = T.read_run_logs(spark, T.table_path(sf0001, "run_logs"))
+    T.write_log_table(logs, T.table_path(scratch_dir, "run_logs"))
+    found = batch.rank_files(spark, scratch_dir)
+    assert rows_of(found) == rows_of(batch.rank_files(spark, sf0001))
+    assert "PartitionFilters: [isnotnull(stored_date" in found._jdf.queryExecution().toString()
 
 
 def test_batch_ingest_rerun_leaves_the_same_table(spark, sf0001, scratch_dir):
@@ -180,13 +237,11 @@ def test_batch_ingest_rerun_leaves_the_same_table(spark, sf0001, scratch_dir):
 
 
 def test_kafka_rows_map_to_landed_records(spark):
-    from runlens import schema as S
-
     # Made-up rows in the Kafka source's shape.
     raw = spark.createDataFrame(
         [(b"/a.sh", b'{"run_file": "/a.sh"}', "logs", 3, 17, dt.datetime(2021, 3, 1, 1, 2, 3), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
-    out = ingest.from_kafka_records(raw)
+    out = source.from_kafka_records(raw)
     assert out.schema == S.MESSAGE_SCHEMA
     assert tuple(out.first()) == (3, 17, dt.datetime(2021, 3, 1, 1, 2, 3), "/a.sh", '{"run_file": "/a.sh"}')
