@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.predicates import between
-from runlens.functions.records import utc_date
 
 
 def sum_or_zero(col: str | Column, dtype: str = "bigint") -> Column:
