@@ -1,14 +1,14 @@
 """Documents that hold test items, verbatim or edited.
 
-Rare word n-grams of the items are the seeds that lead from a passage of a
-document to the items it may copy; Smith-Waterman alignment of the words then
-scores each passage.  Items are taken in blocks of bounded size, which every
+Word n-grams are the seeds that lead from a passage of a document to the items
+it may copy; Smith-Waterman alignment of the words then scores each passage.
+Every n-gram of an item is a seed, since edits may leave any of them.  Items are taken in blocks of bounded size, which every
 task holds in memory, so no document leaves its task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -31,34 +31,44 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(PARTING).split()
 
 
+def least_matches(n_words: int, least_score: float) -> int:
+    """What the alignment of an item of ``n_words`` must score; a word more or less costs one."""
+    return min(max(math.ceil(least_score * n_words - 1e-9), 1), n_words)
+
+
+def seed_length(n_words: int) -> int:
+    """Words in a seed: an item shorter than SEED_WORDS is one seed as a whole."""
+    return min(SEED_WORDS, n_words)
+
+
 class ItemBlock:
-    """A block of test items with an index from word n-grams to places in them."""
+    """A block of test items with an index from word n-grams to the items that hold them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least_score: float = LEAST_SCORE):
+        items = [(item_id, words) for item_id, text in items if (words := _words(text))]
         self.ids = [item_id for item_id, _ in items]
-        texts = [_words(text) for _, text in items]
-        self.number = {word: i + 1 for i, word in enumerate(sorted({w for words in texts for w in words}))}
-        self.words = [self.numbers(words) for words in texts]
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in enumerate(self.words):
-            for at, key in enumerate(self.grams(words, self.length(words)).tolist()):
-                self.places[key].append((item, at))
-        self.keys = np.array(sorted(self.places), np.uint64)
-        self.seed_lengths = sorted({self.length(words) for words in self.words} - {0})
+        self.number = {word: i + 1 for i, word in enumerate(sorted({w for _, words in items for w in words}))}
+        self.words = [self.numbers(words) for _, words in items]
+        self.edits = [len(words) - least_matches(len(words), least_score) for words in self.words]
+        lengths = [seed_length(len(words)) for words in self.words]
+        self.seed_lengths = sorted(set(lengths))
+        grams = [self.grams(words, n) for words, n in zip(self.words, lengths, strict=True)]
+        sizes = [len(keys) for keys in grams]
+        self.keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *grams]), return_inverse=True)
+        # Per item the index in ``keys`` of each of its n-grams; per key the items that hold it.
+        self.seeds = np.split(at, np.cumsum(sizes)[:-1]) if sizes else []
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(at, kind="stable")]
+        self.n_owners = np.bincount(at, minlength=len(self.keys))
+        self.first_owner = np.cumsum(self.n_owners) - self.n_owners
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's number; 0 for words that no item has."""
         return np.fromiter(map(self.number.get, words, repeat(0)), np.uint64, len(words))
 
-    @staticmethod
-    def length(words: np.ndarray) -> int:
-        """Words in a seed: an item shorter than SEED_WORDS is one seed as a whole."""
-        return min(SEED_WORDS, len(words))
-
     @staticmethod
     def grams(words: np.ndarray, n: int) -> np.ndarray:
         """One key per run of ``n`` words."""
-        if not n or len(words) < n:
+        if len(words) < n:
             return np.empty(0, np.uint64)
         keys = np.full(len(words) - n + 1, n, np.uint64)
         for i in range(n):
@@ -66,26 +76,24 @@ class ItemBlock:
             keys ^= keys >> np.uint64(29)
         return keys
 
-    def hits(self, words: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(position, key) of each n-gram of ``words`` that is among the sorted ``keys``."""
-        if not len(keys):
-            return
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index in ``keys``, position) of each n-gram of ``words`` that an item holds, in order."""
+        found, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for n in self.seed_lengths:
             grams = self.grams(words, n)
-            found = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, grams), len(keys) - 1)] == grams)
-            yield from zip(found.tolist(), grams[found].tolist(), strict=True)
-
-    def rare_keys(self, frequency: dict[int, int]) -> np.ndarray:
-        """The seeds: of each item the half of its n-grams that the fewest documents hold, ties included."""
-        rare = set()
-        by_item: dict[int, list[int]] = defaultdict(list)
-        for key, places in self.places.items():
-            for item, _ in places:
-                by_item[item].append(key)
-        for keys in by_item.values():
-            counts = sorted(frequency.get(key, 0) for key in keys)
-            rare.update(key for key in keys if frequency.get(key, 0) <= counts[(len(counts) - 1) // 2])
-        return np.array(sorted(rare), np.uint64)
+            key = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
+            at = np.flatnonzero(self.keys[key] == grams)
+            found.append(key[at])
+            places.append(at)
+        key, at = np.concatenate(found), np.concatenate(places)
+        order = np.argsort(key, kind="stable")
+        return key[order], at[order]
+
+    def sharing(self, keys: np.ndarray) -> np.ndarray:
+        """The items that hold any of the distinct ``keys``."""
+        sizes = self.n_owners[keys]
+        at = np.arange(sizes.sum()) + np.repeat(self.first_owner[keys] - np.cumsum(sizes) + sizes, sizes)
+        return np.unique(self.owners[at])
 
 
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
@@ -121,7 +129,7 @@ def find_leaks(
     leaks = None
     for block in range(blocks):
         chosen = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        found = _block_leaks(texts, ItemBlock([tuple(row) for row in chosen.collect()]), least_score)
+        found = _block_leaks(texts, ItemBlock([tuple(row) for row in chosen.collect()], least_score), least_score)
         leaks = found if leaks is None else leaks.unionByName(found)
     return leaks
 
@@ -129,43 +137,35 @@ def find_leaks(
 def _block_leaks(texts: DataFrame, block: ItemBlock, least_score: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = shared.value
-        for batch in batches:
-            held = [list({k for _, k in items.hits(items.numbers(_words(t)), items.keys)}) for t in batch["text"]]
-            keys, docs = np.unique(np.array([k for h in held for k in h], np.uint64), return_counts=True)
-            yield pd.DataFrame({"key": keys.view(np.int64), "docs": docs})
-
-    counts = texts.mapInPandas(count, "key long, docs long").groupBy("key").agg(F.sum("docs").alias("docs"))
-    frequency = {row["key"] % 2**64: row["docs"] for row in counts.collect()}  # at most one row per n-gram of the block
-    seeds = block.rare_keys(frequency)
-
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = shared.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = items.numbers(_words(text))
-                rows += [(doc_id, items.ids[i], s) for i, s in _scores(words, items, seeds) if s >= least_score]
+                rows += [(doc_id, items.ids[i], s) for i, s in _scores(text, items) if s >= least_score]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"]).astype({"doc_id": "Int64", "item_id": "Int64"})
 
     return texts.mapInPandas(align, "doc_id long, item_id long, score double")
 
 
-def _scores(words: np.ndarray, items: ItemBlock, seeds: np.ndarray) -> Iterator[tuple[int, float]]:
+def _scores(text: str, items: ItemBlock) -> Iterator[tuple[int, float]]:
     """(item, best score) for every item that a seed links to the document."""
-    starts: dict[int, set[int]] = defaultdict(set)
-    for at, key in items.hits(words, seeds):
-        for item, place in items.places[key]:
-            starts[item].add(at - place)
-    for item, found in starts.items():
-        target = items.words[item]
-        slack = len(target) // 2 + 1
+    if not items.ids:
+        return
+    words = items.numbers(_words(text))
+    keys, at = items.hits(words)
+    for item in items.sharing(np.unique(keys)).tolist():
+        target, edits = items.words[item], items.edits[item]
+        # Seeds by where a copy that holds them would start; the item's length is added to keep that positive.
+        seeds = np.zeros(len(words) + len(target) + 1, np.int64)
+        spans = zip(*(np.searchsorted(keys, items.seeds[item], side).tolist() for side in ("left", "right")), strict=True)
+        for place, (first, end) in enumerate(spans):
+            seeds[at[first:end] - place + len(target)] += 1
         best, done = 0, None
-        for start in sorted(found):
-            # Seeds of one copy start it at about the same place; its passage is aligned once.
-            if done is None or start > done + slack // 2:
-                passage = words[max(0, start - slack) : start + len(target) + slack]
+        for start in (np.flatnonzero(seeds) - len(target)).tolist():
+            # Added and missing words move the start by at most ``edits``; what one passage covers is aligned once.
+            if done is None or start > done + edits:
+                passage = words[max(0, start - edits) : start + len(target) + 2 * edits]
                 best, done = max(best, alignment_score(target, passage)), start
         yield item, best / len(target)
 

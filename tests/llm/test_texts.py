@@ -132,6 +132,16 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert {row["doc_id"] for row in decontaminate.drop_leaked(docs, items).collect()} == {2, 3, 4, 5}
 
 
+def test_copies_of_test_items_that_keep_few_seeds_are_found(spark):
+    # Made-up words; another document holds the whole item.
+    item = [f"q{i}" for i in range(30)]
+    edited = [f"new{i}" if i in (6, 14, 22) else word for i, word in enumerate(item)]
+    docs = spark.createDataFrame(rows_of([" ".join(edited), " ".join(item), "q1 q2 q3"]), SCHEMA)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    leaks = {row["doc_id"]: row["score"] for row in decontaminate.find_leaks(docs, items).collect()}
+    assert leaks == {0: pytest.approx(0.8), 1: 1}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(4)
     for _ in range(20):
