@@ -2,7 +2,8 @@
 
 Word n-grams are the seeds that lead from a passage of a document to the items
 it may copy; Smith-Waterman alignment of the words then scores each passage.
-Every n-gram of an item is a seed, since edits may leave any of them.  Items are taken in blocks of bounded size, which every
+Every n-gram of an item is a seed, since edits may leave any of them, and seeds
+are so short that every copy within the score limit keeps some.  Items are taken in blocks of bounded size, which every
 task holds in memory, so no document leaves its task.
 """
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 # ASCII signs other than letters and digits part words, like white space.
 PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-SEED_WORDS = 5
+# Longest seed; items take shorter ones where edits may leave no run of so many words.
+SEED_WORDS = 4
 # Words of test items that a task holds at once; more items take more passes over the documents.
 WORDS_PER_BLOCK = 2_000_000
 # What a copy with every fifth word replaced reaches.
@@ -36,9 +38,9 @@ def least_matches(n_words: int, least_score: float) -> int:
     return min(max(math.ceil(least_score * n_words - 1e-9), 1), n_words)
 
 
-def seed_length(n_words: int) -> int:
-    """Words in a seed: an item shorter than SEED_WORDS is one seed as a whole."""
-    return min(SEED_WORDS, n_words)
+def seed_length(n_words: int, edits: int) -> int:
+    """Words in a seed: no more than the longest run that ``edits`` are sure to leave of an item."""
+    return min(SEED_WORDS, 1 + (n_words - 1) // (edits + 1))
 
 
 class ItemBlock:
@@ -50,7 +52,15 @@ class ItemBlock:
         self.number = {word: i + 1 for i, word in enumerate(sorted({w for _, words in items for w in words}))}
         self.words = [self.numbers(words) for _, words in items]
         self.edits = [len(words) - least_matches(len(words), least_score) for words in self.words]
-        lengths = [seed_length(len(words)) for words in self.words]
+        lengths = [seed_length(len(words), edits) for words, edits in zip(self.words, self.edits, strict=True)]
+        # Seeds that a copy keeps at least: each run of unchanged words has ``length - 1`` fewer seeds than words.
+        self.least_seeds = np.array(
+            [
+                min(len(words) - edits, len(words) - (length - 1) * (edits + 1))
+                for words, edits, length in zip(self.words, self.edits, lengths, strict=True)
+            ],
+            np.int64,
+        )
         self.seed_lengths = sorted(set(lengths))
         grams = [self.grams(words, n) for words, n in zip(self.words, lengths, strict=True)]
         sizes = [len(keys) for keys in grams]
@@ -90,10 +100,11 @@ class ItemBlock:
         return key[order], at[order]
 
     def sharing(self, keys: np.ndarray) -> np.ndarray:
-        """The items that hold any of the distinct ``keys``."""
+        """The items of which the distinct ``keys`` are as many seeds as a copy keeps at least."""
         sizes = self.n_owners[keys]
         at = np.arange(sizes.sum()) + np.repeat(self.first_owner[keys] - np.cumsum(sizes) + sizes, sizes)
-        return np.unique(self.owners[at])
+        items, seeds = np.unique(self.owners[at], return_counts=True)
+        return items[seeds >= self.least_seeds[items]]
 
 
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
@@ -149,7 +160,7 @@ def _block_leaks(texts: DataFrame, block: ItemBlock, least_score: float) -> Data
 
 
 def _scores(text: str, items: ItemBlock) -> Iterator[tuple[int, float]]:
-    """(item, best score) for every item that a seed links to the document."""
+    """(item, best score) for every item of which the document may hold a copy."""
     if not items.ids:
         return
     words = items.numbers(_words(text))
@@ -161,9 +172,12 @@ def _scores(text: str, items: ItemBlock) -> Iterator[tuple[int, float]]:
         spans = zip(*(np.searchsorted(keys, items.seeds[item], side).tolist() for side in ("left", "right")), strict=True)
         for place, (first, end) in enumerate(spans):
             seeds[at[first:end] - place + len(target)] += 1
+        # Added and missing words move the start by at most ``edits``, so a copy's seeds stand that close together.
+        total = np.pad(seeds.cumsum(), (1, edits), "edge")
+        enough = (seeds > 0) & (total[edits + 1 :] - total[: len(seeds)] >= items.least_seeds[item])
         best, done = 0, None
-        for start in (np.flatnonzero(seeds) - len(target)).tolist():
-            # Added and missing words move the start by at most ``edits``; what one passage covers is aligned once.
+        for start in (np.flatnonzero(enough) - len(target)).tolist():
+            # What one passage covers is aligned once.
             if done is None or start > done + edits:
                 passage = words[max(0, start - edits) : start + len(target) + 2 * edits]
                 best, done = max(best, alignment_score(target, passage)), start

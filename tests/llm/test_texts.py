@@ -142,6 +142,31 @@ def test_copies_of_test_items_that_keep_few_seeds_are_found(spark):
     assert leaks == {0: pytest.approx(0.8), 1: 1}
 
 
+def test_every_copy_within_the_score_limit_is_found():
+    # Made-up words; copies with every fifth word replaced, and with random edits, against alignment of the whole text.
+    rng = random.Random(6)
+    sizes = [*range(1, 30), 40, 59]
+    items = [rng.choices([f"q{i}" for i in range(25)], k=size) for size in sizes]
+    block = decontaminate.ItemBlock([(i, " ".join(words)) for i, words in enumerate(items)])
+    fifth = [[f"new{i}" if i % 5 == 4 else word for i, word in enumerate(words)] for words in items]
+    texts = [*fifth, *(rng.choices(words, k=300) for words in items[-3:])]
+    for words in items * 12:
+        share = rng.random() / 2
+        edits = [rng.choice(["", "new", f"{word} new"]) if rng.random() < share else word for word in words]
+        texts.append(rng.choices(items[-1], k=rng.randrange(90)) + " ".join(edits).split() + ["end"] * rng.randrange(9))
+    found = 0
+    for words in texts:
+        scores = dict(decontaminate._scores(" ".join(words), block))
+        numbers = block.numbers([word.encode() for word in words])
+        for item, target in enumerate(block.words):
+            want = decontaminate.alignment_score(target, numbers) / len(target)
+            if want >= decontaminate.LEAST_SCORE:
+                found += 1
+                assert scores[item] == want
+    assert found > len(texts) / 2
+    assert dict(decontaminate._scores(" ".join(fifth[-2]), block))[len(items) - 2] >= decontaminate.LEAST_SCORE
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(4)
     for _ in range(20):
