@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 KINDS = ("assign", "access", "hex", "random")
 
-LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}")
+LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The letters most frequent in European prose; random strings hold them no more often than others.
 FREQUENT = "EARINOSTL"

@@ -196,6 +196,15 @@ def test_known_and_random_secrets(spark):
     assert masked[0] == "é [SECRET]' [SECRET] [SECRET] [SECRET] token:short" and masked[1] == prose and masked[2] is None
 
 
+def test_random_keys_behind_an_equals_sign_are_secrets(spark):
+    # Credentials made up for this test.
+    key = "".join(random.Random(9).choices(string.ascii_letters + string.digits + "+/", k=40))
+    forms = ["PRIVATE_KEY=", "AWS_SECRET_ACCESS_KEY=", "auth=", "https://host/file?sig="]
+    docs = spark.createDataFrame(rows_of([f"a {name}{key} z" for name in forms]), SCHEMA)
+    masked = {row["doc_id"]: row["text"] for row in secrets.redact_secrets(docs).collect()}
+    assert masked == {i: f"a {name}[SECRET] z" for i, name in enumerate(forms)}
+
+
 def test_randomness_p_values_are_level():
     rng = random.Random(3)
     values = np.array([secrets.randomness("".join(rng.choices("0123456789abcdef", k=40)), "hex") for _ in range(2000)])
