@@ -56,6 +56,8 @@ def anchor_runs(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     back = np.zeros(len(grams) + 1, np.int64)
     for i in range(1, span):
         np.minimum(smallest, grams[i : i + n_windows], out=smallest)
+    # The next window may begin just behind one anchor and end with the same: that is ``span`` further.
+    for i in range(1, span + 1):
         back[i + 1 :] |= grams[i:] == grams[:-i]
     first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     windows = np.diff(np.append(first, n_windows))
@@ -137,7 +139,7 @@ def repeated_windows(shard: pd.DataFrame, window: int) -> pd.DataFrame:
         done.append(rows[copies & moved])
         rows = rows[~copies]
     out = ["order_id", "text_key", "first", "windows"]
-    if len(rows) > 1:
+    if len(rows):
         number: dict[bytes, int] = {}
         texts = [[number.setdefault(w, len(number) + 1) for w in words.split()] + [0] for words in rows["words"]]
         text = np.fromiter((n for words in texts for n in words), np.int64)

@@ -30,7 +30,7 @@ def word_texts() -> list:
     words = [f"w{i}" for i in range(60)]
     shared = [rng.choices(words, k=40) for _ in range(4)]
     texts = [" ".join(rng.choices(words, k=15) + rng.choice(shared) + rng.choices(words, k=9)) for _ in range(25)]
-    return [*texts, texts[3], "a b c d e " * 20, " ".join(rng.choices(words, k=200) * 2), *ODD_TEXTS]
+    return [*texts, texts[3], "a b c d e " * 20, " ".join([f"r{i}" for i in range(15)] * 3), " ".join(rng.choices(words, k=200) * 2), *ODD_TEXTS]
 
 
 def test_encoding_equals_the_tokenizers_library():
@@ -89,6 +89,14 @@ def test_repeated_passages_equal_brute_force(spark, word_texts):
         assert got[doc_id] == (len(words), len(words) - len(kept), " ".join(kept))
 
 
+@pytest.mark.parametrize("period", [1, 14, 15, 16])
+def test_lines_repeated_in_one_document_alone_are_removed(spark, period):
+    line = [f"w{i}" for i in range(period)]
+    docs = spark.createDataFrame(rows_of([" ".join(line * (45 // period + 1))]), SCHEMA)
+    row = substring_dedup.remove_repeats(docs).collect()[0]
+    assert row["kept_text"] == " ".join(line) and row["n_removed"] == row["n_words"] - period
+
+
 def test_a_phrase_in_very_many_stretches_is_dealt_by_window(spark, word_texts, monkeypatch):
     docs = spark.createDataFrame(rows_of(word_texts), SCHEMA)
     plain = sorted(map(tuple, substring_dedup.remove_repeats(docs).collect()))
