@@ -91,13 +91,14 @@ def _dealt_stretches(documents: DataFrame, stretches: DataFrame, window: int) ->
     """Stretches with their words and the key that deals them to shards.
 
     Of equal stretches in a batch only the earliest keeps its words: the others
-    are repeated as a whole, and the shard only passes them on.
+    are repeated as a whole, and the shard only passes them on.  Other texts with
+    the same doc_id and place keep theirs, since only the shard can tell.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             earliest: dict[tuple[int, bytes], tuple] = {}
-            repeats = []
+            repeats, same_place = [], set()
             columns = (batch[name] for name in ("order_id", "text_key", "text", "anchors", "firsts", "n_windows", "many"))
             for order_id, text_key, text, *runs in zip(*columns, strict=True):
                 words = split_words(text)
@@ -111,7 +112,9 @@ def _dealt_stretches(documents: DataFrame, stretches: DataFrame, window: int) ->
                             earliest[key, content], place = place, known
                         if place[:2] != earliest[key, content][:2]:
                             repeats.append((hash(place), *place, None))
-            rows = [(key, *place, content) for (key, content), place in earliest.items()]
+                        elif place[2] != earliest[key, content][2]:
+                            same_place.add((key, *place, content))
+            rows = [(key, *place, content) for (key, content), place in earliest.items()] + list(same_place)
             yield pd.DataFrame(rows + repeats, columns=["key", "order_id", "first", "text_key", "windows", "words"])
 
     columns = stretches.select(
@@ -130,14 +133,15 @@ def repeated_windows(shard: pd.DataFrame, window: int) -> pd.DataFrame:
     """(order_id, text_key, first, windows) of the runs of repeated windows in a shard's stretches."""
     whole = shard["words"].isna()
     done = [shard[whole]]
-    rows = shard[~whole].sort_values(["order_id", "first"], kind="stable")
+    rows = shard[~whole].sort_values(["order_id", "first", "text_key"], kind="stable")
     copies = rows.duplicated(["key", "words"])
     if copies.any():
-        # Copies of a stretch are repeated as a whole, unless they are the same place in a repeated row.
+        # Copies of a stretch are repeated as a whole, unless they are the same place in a row with the same doc_id.
+        # That row's text may be another, which then needs its own search.
         places = rows.groupby(["key", "words"], sort=False)[["order_id", "first"]].transform("first")
         moved = (places["order_id"] != rows["order_id"]) | (places["first"] != rows["first"])
         done.append(rows[copies & moved])
-        rows = rows[~copies]
+        rows = rows[~(copies & moved) & ~rows.duplicated(["key", "words", "order_id", "first", "text_key"])]
     out = ["order_id", "text_key", "first", "windows"]
     if len(rows):
         number: dict[bytes, int] = {}

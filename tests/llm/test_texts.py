@@ -97,6 +97,15 @@ def test_lines_repeated_in_one_document_alone_are_removed(spark, period):
     assert row["kept_text"] == " ".join(line) and row["n_removed"] == row["n_words"] - period
 
 
+def test_texts_that_share_an_id_each_lose_their_repeats(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    texts = [(1, f"first {passage}"), (5, f"{passage} b"), (5, f"{passage} c"), (None, f"{passage} d"), (None, f"{passage} e")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    for order in (docs, docs.where("doc_id is null or doc_id = 5").unionByName(docs.where("doc_id = 1"))):
+        kept = sorted(row["kept_text"] for row in substring_dedup.remove_repeats(order).collect())
+        assert kept == ["b", "c", "d", "e", f"first {passage}"]
+
+
 def test_a_phrase_in_very_many_stretches_is_dealt_by_window(spark, word_texts, monkeypatch):
     docs = spark.createDataFrame(rows_of(word_texts), SCHEMA)
     plain = sorted(map(tuple, substring_dedup.remove_repeats(docs).collect()))
