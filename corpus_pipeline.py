@@ -17,6 +17,8 @@ from runlens.session import work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: texts that are null or have no letter."""
     network = language_id.train(docs.where(~queries.held_out()))
+    if network is None:  # no labelled text to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.language_column(network, F.col("text"))
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
 

@@ -260,3 +260,10 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     packed = corpus_pipeline.run(spark, os.fspath(sf0001))
     kept, all_ids = {r[0] for r in packed.select("doc_id").collect()}, {r[0] for r in docs.select("doc_id").collect()}
     assert kept < all_ids and len(kept) > 0.8 * len(all_ids)
+
+
+def test_pipeline_keeps_texts_with_letters_where_no_language_is_known(spark, sf0001):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, os.fspath(sf0001))
+    assert {row["doc_id"] for row in kept.collect()} == {3, 4, 5, 7}
