@@ -26,12 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id and text count once.  Documents without an id stay if
-    a group has no other.
+    Rows that repeat an id and text count once.  A document without an id stays
+    only if its group has none with an id, and then one of them does.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    # Texts without an id are told apart by a hash, which is above all usual ids.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.expr("shiftrightunsigned(xxhash64(text), 2) + shiftleft(1L, 62)"))
+    groups = simhash.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_distance=3)
     first = groups.select("component_id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["component_id"]), "left_semi")
+    kept = docs.join(first, key == first["component_id"], "left_semi")
     return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
 
 

@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII signs other than letters and digits part words, like white space.
@@ -134,15 +134,21 @@ def find_leaks(
     either side gives none; further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    leaks = None
+    for block in _blocks(items, least_score, words_per_block):
+        found = _block_leaks(texts, block, least_score)
+        leaks = found if leaks is None else leaks.unionByName(found)
+    return leaks
+
+
+def _blocks(items: DataFrame, least_score: float, words_per_block: int) -> Iterator[ItemBlock]:
+    """The items in blocks of about ``words_per_block``; at least one block, which may be empty."""
     tests = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     n_words = tests.agg(F.sum(F.length("text"))).collect()[0][0] or 0
     blocks = n_words // (4 * words_per_block) + 1
-    leaks = None
     for block in range(blocks):
         chosen = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        found = _block_leaks(texts, ItemBlock([tuple(row) for row in chosen.collect()], least_score), least_score)
-        leaks = found if leaks is None else leaks.unionByName(found)
-    return leaks
+        yield ItemBlock([tuple(row) for row in chosen.collect()], least_score)
 
 
 def _block_leaks(texts: DataFrame, block: ItemBlock, least_score: float) -> DataFrame:
@@ -185,6 +191,18 @@ def _scores(text: str, items: ItemBlock) -> Iterator[tuple[int, float]]:
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without the documents that hold a test item; rows with a null doc_id stay."""
-    leaked = find_leaks(docs, items, least_score).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    """``docs`` without the rows whose text holds a test item, whatever their doc_id."""
+    for block in _blocks(items, least_score, WORDS_PER_BLOCK):
+        docs = docs.where(~_holds_item(docs, block, least_score))
+    return docs
+
+
+def _holds_item(docs: DataFrame, block: ItemBlock, least_score: float) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        items = shared.value
+        return pd.Series([bool(t) and any(s >= least_score for _, s in _scores(t, items)) for t in texts], dtype=bool)
+
+    return holds(F.col("text").cast("string"))

@@ -267,3 +267,15 @@ def test_pipeline_keeps_texts_with_letters_where_no_language_is_known(spark, sf0
     docs = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, os.fspath(sf0001))
     assert {row["doc_id"] for row in kept.collect()} == {3, 4, 5, 7}
+
+
+def test_pipeline_judges_documents_without_an_id_by_their_text(spark, sf0001):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    item = queries.table(spark, os.fspath(sf0001), "benchmark").first()["text"]
+    # Made-up texts: copies that differ in case only, one of them with an id.
+    texts = [(None, "A lone text"), (None, "a lone TEXT"), (None, "one with AN id"), (7, "One with an id"), (None, f"x {item}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, os.fspath(sf0001))
+    assert sorted(row["text"].lower()[:5] for row in kept.collect()) == sorted(["a lon", "one w", f"x {item}".lower()[:5]])
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs, os.fspath(sf0001))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(texts[:4], key=str)
