@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import decontaminate, language_id, packing, secrets, simhash, substring_dedup, token_lengths, topk_search
-from runlens.llm import url_rules
+from runlens.llm import tree_encoding, url_rules
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 URL_RULES = {
     "net/": url_rules.BLOCK,
@@ -24,9 +25,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -83,3 +84,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: known forms and random-looking strings."""
     return secrets.scan_secrets(table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of token ids of each whole text, with digests of the ids and of the text decoded from them."""
+    encoded = tree_encoding.encode_texts(table(spark, tables_dir, "documents"), tokenizer_path(RANKS))
+    return encoded.select(
+        "doc_id",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(tree_encoding.decoded_text(encoded, tokenizer_path(RANKS)), 256).alias("decoded_sha256"),
+    )

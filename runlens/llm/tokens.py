@@ -8,11 +8,15 @@ times faster; the tests compare both.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from runlens.llm.tree_encoding import PRE_TOKENS, TreeEncoder
+
+# The library cannot split very long white space, so longer texts are encoded in parts.
+LONGEST_AT_ONCE = 100_000
 
 
 def read_definition(path: str) -> str:
@@ -43,8 +47,20 @@ def _encoding(definition: str):
     return tiktoken.Encoding("corpus", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _tree_encoder(definition: str) -> TreeEncoder:
+    return TreeEncoder(_encoding(definition))
+
+
 def encode(definition: str, text: str | None) -> np.ndarray:
     """The ids of a whole text (null: none); special tokens written in the text keep their ids."""
     if not text:
         return np.empty(0, np.uint32)
-    return _encoding(definition).encode_to_numpy(text, allowed_special="all")
+    encoding = _encoding(definition)
+    if len(text) <= LONGEST_AT_ONCE:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    tree, ids = _tree_encoder(definition), []
+    special = encoding.special_tokens_set
+    for part in re.split(f"({'|'.join(map(re.escape, special))})", text) if special else [text]:
+        ids += [encoding.encode_single_token(part)] if part in special else tree.encode(part)
+    return np.array(ids, np.uint32)
