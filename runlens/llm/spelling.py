@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.session import checkpoint_root
@@ -90,16 +90,24 @@ def close_words(words: DataFrame) -> DataFrame:
             rows = [(w, len(w), *gram) for w in batch["word"] for gram in prefix_grams(w, frequency.value)]
             yield pd.DataFrame(rows, columns=["word", "length", "gram", "place", "pivot"])
 
-    placed = words.select("word").mapInPandas(place, GRAM_SCHEMA)
+    checkpoint_root(words.sparkSession)
+    placed = words.select("word").mapInPandas(place, GRAM_SCHEMA).checkpoint()
     moved = F.array(*[F.struct((F.col("place") + p).alias("place"), (F.col("length") + n).alias("length")) for p, n in SHIFTS])
     pivots = placed.where("pivot").select(F.col("word").alias("near"), "gram", F.inline(moved))
-    met = placed.join(pivots, ["gram", "place", "length"]).where(_one_edit(F.col("word"), F.col("near")))
+    keys = ["gram", "place", "length", "half"]
+    met = _with_halves(placed, "word").join(_with_halves(pivots, "near"), keys).where(F.levenshtein("word", "near", 1) == 1)
     both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
     return met.select(F.inline(both)).distinct()
 
 
-def _one_edit(a: Column, b: Column) -> Column:
-    return F.levenshtein(a, b, 1) == 1
+def _with_halves(grams: DataFrame, word: str) -> DataFrame:
+    """Each gram once with the first and once with the last half of its word; one edit leaves either as it is.
+
+    ``length`` is that of the word whose prefix is met; the other may be one letter shorter.
+    """
+    half = F.floor((F.col("length") - 1) / 2).cast("int")
+    first, last = F.concat(F.left(F.col(word), half), F.lit("*")), F.concat(F.lit("*"), F.right(F.col(word), half))
+    return grams.select("*", F.explode(F.array(first, last)).alias("half"))
 
 
 def spelling_variants(docs: DataFrame, least_letters: int = 6, least_count: int = 5, ratio: int = 5) -> DataFrame:
