@@ -12,8 +12,10 @@ Plan shape.  Nearly every rule names the run files it applies to, so rules
 are indexed by those values: one index row per run file holding the
 candidate rules, sorted by precedence.  Each log picks up its candidates by
 a hash join on ``run_file`` (Spark broadcasts the index when its size in
-bytes is small), plus the few rules that name no run file.  Candidates are
-then tested row by row with Spark's higher-order functions.  Matching,
+bytes is small).  Rules that name no value but a range of times or run seconds
+are indexed by it, and a log looks up those whose range holds it; only the few
+rules with neither are tested on every log.  Candidates are then tested row by
+row with Spark's higher-order functions.  Matching,
 choosing the winning rule and labelling are therefore narrow per-row steps:
 the log table itself is never shuffled, and a hot run file costs nothing
 extra.
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 
 from runlens import schema as S
 from runlens.functions.columns import with_computed
+from runlens.functions.ranges import bound, holding, range_index
+
 
 def clause_holds(clause: Column, value: Column) -> Column:
     """Whether one non-null clause holds for ``value``; never null."""
@@ -83,8 +87,11 @@ def precedence_struct(extra: list[str] | None = None) -> Column:
     return F.struct(*cols)
 
 
-# Exact-value clauses a rule can be indexed by, in order of preference.
+# Exact-value clauses a rule can be indexed by, in order of preference, and then ranges.
 ANCHOR_FIELDS = ["run_file", "run_title", "large_category", "medium_category", "client_ip"]
+RANGE_FIELDS = ["stored_time", "run_time", "collected_time", "run_sec"]
+# Fewer rules on the ranges of a field are tested faster than looked up.
+LEAST_INDEXED = 64
 
 
 @dataclass
@@ -92,7 +99,7 @@ class RuleIndex:
     """Candidate rules keyed by one exact-value field each, and rules with no such key."""
 
     by_value: dict[str, DataFrame]  # field -> (__anchor string, __anchored array<rule struct>)
-    unkeyed: DataFrame  # one row: __unkeyed array<rule struct>
+    others: DataFrame  # one row: struct of ``ranges``, an index per range field, and ``anywhere``, an array<rule struct>
     refused: Sequence[str]
 
 
@@ -118,6 +125,23 @@ def _anchor(query: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     return field, values
 
 
+def _number(name: str, value: Column) -> Column:
+    """A value of a range field as a whole number in the same order."""
+    return value.cast("bigint") if name == "run_sec" else F.unix_micros(value)
+
+
+def _range(query: Column) -> Column:
+    """The first range that a rule is limited to, as struct(field, lo, hi); null without one."""
+    found = []
+    for name in RANGE_FIELDS:
+        clause = query[name]
+        lo = _number(name, F.greatest(clause["lo"], F.array_min(clause["any_of"])))
+        hi = _number(name, F.least(clause["hi"], F.array_max(clause["any_of"])))
+        limits = clause.isNotNull() & ~F.coalesce(clause["negate"], F.lit(False)) & F.coalesce(lo, hi).isNotNull()
+        found.append(F.when(limits, F.struct(F.lit(name).alias("field"), lo.alias("lo"), hi.alias("hi"))))
+    return F.coalesce(*found)
+
+
 def build_rule_index(
     rules: DataFrame, extra: list[str] | None = None, refused: Sequence[str] = S.UNDECLARED_RULE_FIELDS
 ) -> RuleIndex:
@@ -142,8 +166,24 @@ def build_rule_index(
             .groupBy("__anchor")
             .agg(F.collect_list("__rule").alias("__anchored"))
         )
-    unkeyed = base.where(F.col("__field").isNull()).agg(F.collect_list("__rule").alias("__unkeyed"))
-    return RuleIndex(by_value, unkeyed, refused)
+    rest = base.where(F.col("__field").isNull()).select(
+        F.struct(F.col("__rule").alias("item"), _range(F.col("__rule.query")).alias("range")).alias("__rule")
+    )
+    listed = rest.agg(F.collect_list("__rule").alias("__rules"))
+    fields = F.array(*map(F.lit, RANGE_FIELDS))
+    sets = listed.select("__rules", F.transform(fields, lambda name: F.filter("__rules", lambda r: r["range"]["field"] == name)).alias("__sets"))
+
+    def indexed(rules: Column) -> Column:
+        ranges = F.transform(rules, lambda r: F.struct(r["range"]["lo"].alias("lo"), r["range"]["hi"].alias("hi"), r["item"].alias("item")))
+        return bound(F.filter(ranges, lambda _: F.size(rules) >= LEAST_INDEXED), range_index)
+
+    tested = F.concat(
+        F.filter("__rules", lambda r: r["range"].isNull()),
+        F.flatten(F.filter("__sets", lambda rules: F.size(rules) < LEAST_INDEXED)),
+    )
+    anywhere = F.transform(tested, lambda r: r["item"]).alias("anywhere")
+    others = sets.select(F.struct(F.transform("__sets", indexed).alias("ranges"), anywhere).alias("__others"))
+    return RuleIndex(by_value, others, refused)
 
 
 def with_matched_rules(
@@ -165,10 +205,9 @@ def with_matched_rules(
         side = entries.select(F.col("__anchor").alias(f"__anchor{i}"), F.col("__anchored").alias(f"__anchored{i}"))
         joined = joined.join(side, joined[field] == side[f"__anchor{i}"], "left").drop(f"__anchor{i}")
         candidates.append(f"__anchored{i}")
-    # The rules without a key are a one-row result, attached as a scalar
-    # subquery: Spark evaluates it once and ships it with the tasks.
-    joined = joined.withColumn("__unkeyed", index.unkeyed.scalar())
-    candidates.append("__unkeyed")
+    # The other rules are a one-row result, attached as a scalar subquery: Spark
+    # evaluates it once, ships it with the tasks and copies it to no row.
+    joined = joined.withColumn("__others", index.others.scalar())
 
     def test(rule: Column) -> Column:
         cond = rule_matches(rule["query"], F.col, index.refused)
@@ -176,11 +215,18 @@ def with_matched_rules(
         # goes first and short-circuits the predicate.
         return when(rule) & cond if when is not None else cond
 
-    hits = F.filter(F.concat(*[F.coalesce(F.col(c), F.array()) for c in candidates]), test)
-    matched = F.sort_array(F.transform(hits, lambda rule: rule.dropFields("query")))
+    numbers = F.array(*[_number(field, F.col(field)) for field in RANGE_FIELDS])
+
+    def matched(others: Column) -> Column:
+        keyed = [F.coalesce(F.col(c), F.array()) for c in candidates]
+        ranged = F.flatten(F.transform(others["ranges"], lambda index, i: holding(index, F.get(numbers, i))))
+        hits = F.filter(F.concat(*keyed, ranged, others["anywhere"]), test)
+        return F.sort_array(F.transform(hits, lambda rule: rule.dropFields("query")))
+
+    found = joined.select(*logs.columns, bound(F.col("__others"), matched).alias("__found"))
     # Computed once, so filters and repeated uses downstream do not re-test
     # the candidates.
-    return with_computed(joined, {name: matched}).drop(*candidates)
+    return with_computed(found, {name: F.col("__found")}).drop("__found")
 
 
 def _index_for(rules: DataFrame | RuleIndex) -> RuleIndex:
