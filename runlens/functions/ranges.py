@@ -9,15 +9,10 @@ expression over arrays; an index is a struct that one row holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+from runlens.functions.columns import bound
 
 
 def _half(number: Column, times: Column) -> Column:

@@ -21,16 +21,20 @@ Acceptance rules for one payload:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schema as S
-from runlens.functions.columns import with_computed
+from runlens.functions.columns import bound, with_computed
 
 _SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# Stands behind each payload while it is parsed.  No payload can hold it, as it is new in every process.
+_END = uuid.uuid4().hex
 # Valid JSON text whose first non-blank character is a brace is an object.
 _JSON_OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
@@ -41,18 +45,18 @@ _SECONDS_KEYS = {"_datetime", "stored_time"}
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse JSON text to a variant array of the value and the text's hash.
+    """Parse JSON text to a variant array of the value and an end mark.
 
     Null for invalid JSON or repeated keys.  The parser stops behind the first
-    value, so whatever follows the value in the text keeps the hash from being
+    value, so whatever follows the value in the text keeps the mark from being
     the second element; ``is_whole`` checks that.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), F.sha2(value, 256), F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
 
 
-def is_whole(parsed: Column, value: Column) -> Column:
+def is_whole(parsed: Column) -> Column:
     """Whether ``parse_payload`` found one JSON value and nothing else in the text."""
-    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.sha2(value, 256), F.lit(False))
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
 
 
 def _field_columns(i: int) -> tuple[str, str, str]:
@@ -120,7 +124,7 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
         path = f'$[0]["{key}"]'
         looked_up.append(F.schema_of_variant(F.try_variant_get("__variant", path, "variant")).alias(kind_name))
         looked_up.append(F.try_variant_get("__variant", path, "string").alias(text_name))
-    is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & is_whole(F.col("__variant"), F.col(value))
+    is_object = F.coalesce(F.col(value).rlike(_JSON_OBJECT_TEXT), F.lit(False)) & is_whole(F.col("__variant"))
     described = parsed.select(*keep, is_object.alias("__object"), *looked_up)
     typed: dict[str, Column] = {}
     malformed = []
@@ -172,7 +176,10 @@ def client_ip_from_doc(source_doc: Column) -> Column:
     Strings are kept exactly, numbers become their JSON text; null when the
     key is missing or null, or the document is not a JSON object.
     """
-    return F.when(is_whole(parse_payload(source_doc), source_doc), F.get_json_object(source_doc, "$.client_ip"))
+    return bound(
+        parse_payload(source_doc),
+        lambda parsed: F.when(is_whole(parsed), F.try_variant_get(parsed, "$[0].client_ip", "string")),
+    )
 
 
 def normalised_address(ip: Column) -> Column:

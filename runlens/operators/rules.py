@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schema as S
-from runlens.functions.columns import with_computed
-from runlens.functions.ranges import bound, holding, range_index
+from runlens.functions.columns import bound, with_computed
+from runlens.functions.ranges import holding, range_index
 
 
 def clause_holds(clause: Column, value: Column) -> Column:

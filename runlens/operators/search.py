@@ -8,7 +8,7 @@ the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from runlens.functions.columns import with_computed
 from runlens.functions.predicates import match_all
 from runlens.functions.records import client_ip_from_doc
+from runlens.session import checkpoint_root
 
 DEFAULT_SIZE = 10
+# A deepening search looks at so many times more candidates each time, up to a bound that one task can sort.
+WIDENING = 16
+MOST_CANDIDATES = 50_000
 
 
 def newest_first(field: str, tie_break: str = "log_id") -> list[Column]:
@@ -61,6 +65,33 @@ def newest(df: DataFrame, field: str, size: int = DEFAULT_SIZE, where: Column |
     return base.orderBy(*order).limit(size)
 
 
+def newest_kept(
+    df: DataFrame, field: str, keep: Callable[[DataFrame], DataFrame], size: int = DEFAULT_SIZE, tie_break: str = "log_id"
+) -> DataFrame:
+    """The ``size`` newest rows by ``field`` among those that an expensive filter keeps.
+
+    ``keep`` takes rows of ``df`` and returns those to keep, such as the logs
+    whose documents do not name an excluded client.  It is tried on the newest
+    candidates first and on more of them until ``size`` rows are left, so older
+    documents are neither read nor parsed.  Only where few rows are kept does it
+    see the whole table.
+    """
+    order = newest_first(field, tie_break)
+    checkpoint_root(df.sparkSession)
+    present = df.select(field).where(F.col(field).isNotNull())
+    candidates = size * WIDENING
+    while 0 < candidates <= MOST_CANDIDATES:
+        newest_values = present.orderBy(F.col(field).desc()).limit(candidates)
+        reached = newest_values.agg(F.count(F.lit(1)).alias("n"), F.min(field).alias("cut")).first()
+        if reached["n"] < candidates:
+            break
+        found = keep(df.where(F.col(field) >= F.lit(reached["cut"]))).orderBy(*order).limit(size).checkpoint()
+        if found.count() == size:
+            return found
+        candidates *= WIDENING
+    return keep(df).orderBy(*order).limit(size)
+
+
 def page(df: DataFrame, sort: Sequence[Column], page_number: int, page_size: int = DEFAULT_SIZE) -> DataFrame:
     """Page ``page_number`` (from 1) of ``df`` in ``sort`` order, with 1-based ``position``.
 

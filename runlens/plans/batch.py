@@ -198,10 +198,10 @@ def promote_client_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_excluding_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest logs by collection time, leaving out two client addresses."""
-    logs = search.with_client_ip(_logs(spark, tables_dir).select("log_id", "collected_time", "source_doc"))
-    keep = must_not(terms("client_ip", P.EXCLUDED_CLIENTS))
-    out = search.search(logs, keep, search.newest_first("collected_time"), P.TOP_SIZE)
-    return out.select("log_id", "client_ip", "collected_time")
+    logs = _logs(spark, tables_dir).select("log_id", "collected_time", "source_doc")
+    allowed = must_not(terms("client_ip", P.EXCLUDED_CLIENTS))
+    found = search.newest_kept(logs, "collected_time", lambda rows: search.with_client_ip(rows).where(allowed), P.TOP_SIZE)
+    return found.select("log_id", "client_ip", "collected_time")
 
 
 def latest_excluding_unmapped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,11 +213,12 @@ def latest_excluding_unmapped(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def latest_excluding_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest logs by collection time, leaving out every listed client address."""
-    logs = search.with_client_ip(_logs(spark, tables_dir).select("log_id", "collected_time", "source_doc"))
+    logs = _logs(spark, tables_dir).select("log_id", "collected_time", "source_doc")
     excluded = T.read_excluded_clients(spark, T.table_path(tables_dir, "excluded_clients"))
-    kept = exclude_values(logs, "client_ip", excluded)
-    out = search.search(kept, match_all(), search.newest_first("collected_time"), P.TOP_SIZE)
-    return out.select("log_id", "client_ip", "collected_time")
+    found = search.newest_kept(
+        logs, "collected_time", lambda rows: exclude_values(search.with_client_ip(rows), "client_ip", excluded), P.TOP_SIZE
+    )
+    return found.select("log_id", "client_ip", "collected_time")
 
 
 def client_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,11 +470,12 @@ def delete_rules_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_logs_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retention: keeps logs saved on or after the cut-off, in a new table; logs how many went."""
+    """Retention: keeps logs saved on or after the cut-off, in a new table, and how many went in a file beside it."""
     source = T.table_path(tables_dir, "run_logs")
     dest = work_dir(spark, "purged_logs")
     counts = maintenance.purge_logs(T.read_run_logs(spark, source), P.PURGE_BEFORE, source, dest)
-    LOG.info("purged %(deleted)d logs, %(remaining)d remain", counts)
+    spark.createDataFrame([counts], "deleted bigint, remaining bigint").write.json(f"{dest}_counts")
+    LOG.warning("purged %(deleted)d logs, %(remaining)d remain", counts)
     return T.read_log_table(spark, dest)
 
 

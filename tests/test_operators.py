@@ -255,3 +255,24 @@ def test_keyset_pages_equal_numbered_pages(spark):
     for p in range(1, 7):
         numbered += [r["log_id"] for r in search.page(df, search.newest_first("run_time"), p, 9).collect()]
     assert chained == numbered and sorted(chained) == list(range(47))
+
+
+def test_excluding_search_reads_older_logs_only_when_too_few_are_left(spark, monkeypatch):
+    monkeypatch.setattr(search, "MOST_CANDIDATES", 600)
+    times = [(i, i // 3 if i % 50 else None) for i in range(2000)]
+    logs = spark.createDataFrame(times, "log_id bigint, at int")
+    seen = []
+
+    def keep_with(condition):
+        def keep(rows):
+            seen.append(rows.count())
+            return rows.where(condition)
+
+        return keep
+
+    for condition, looks in [("log_id % 2 = 0", 1), ("log_id < 1950", 2), ("log_id < 100", 3), ("log_id in (7, 50)", 3)]:
+        seen.clear()
+        got = search.newest_kept(logs, "at", keep_with(condition), 2).collect()
+        assert got == logs.where(condition).orderBy(*search.newest_first("at")).limit(2).collect()
+        assert len(seen) == looks and seen[0] < 40
+    assert search.newest_kept(logs, "at", keep_with("true"), 0).count() == 0

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens import schema as S
-from runlens.functions.ranges import bound, holding, range_index
+from runlens.functions.columns import bound
+from runlens.functions.ranges import holding, range_index
 from runlens.operators import rules as R
 from runlens.plans import batch
 
