@@ -53,14 +53,13 @@ def purge_logs(logs: DataFrame, before, source: str, destination: str) -> dict[s
 def dedupe_stored_logs(logs: DataFrame) -> DataFrame:
     """One row per run stored several times: the copy with the lowest ``log_id``.
 
-    Copies agree on all declared fields (nulls equal); ``log_id`` and
-    ``source_doc`` are not compared.  A grouped minimum combines copies on
+    Copies agree on all declared fields (nulls equal); other columns are not compared.  A grouped minimum combines copies on
     each map partition before the shuffle, so even a very large group of
     copies leaves each partition as one row.
     """
-    first = F.min(F.struct("log_id", "source_doc")).alias("__first")
-    grouped = logs.groupBy(*RUN_IDENTITY).agg(first)
-    return grouped.select("__first.log_id", *RUN_IDENTITY, "__first.source_doc")
+    others = [name for name in logs.columns if name not in [*RUN_IDENTITY, "log_id"]]
+    grouped = logs.groupBy(*RUN_IDENTITY).agg(F.min(F.struct("log_id", *others)).alias("__first"))
+    return grouped.select("__first.*", *RUN_IDENTITY).select(*logs.columns)
 
 
 def duplicate_runs(logs: DataFrame) -> DataFrame:

@@ -115,15 +115,15 @@ def standing_rules(history: DataFrame) -> DataFrame:
 
 
 def in_force(version: Column, at: Column) -> Column:
-    """Whether a rule version is in force at time ``at``."""
-    return (version["valid_from"] <= at) & (version["valid_to"].isNull() | (at < version["valid_to"]))
+    """Whether a rule version is in force at time ``at``; those of the snapshot also are before it."""
+    return (version["is_initial"] | (version["valid_from"] <= at)) & (version["valid_to"].isNull() | (at < version["valid_to"]))
 
 
 def label_with_rules_as_of(logs: DataFrame, rules: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
     """Labels each log with the rules in force when it was saved.
 
     A log without a save time uses the snapshot rules with no change
-    applied.  Output: log_id, winning rule_id (or null), and the winner's
+    applied, and so does one saved before the snapshot and all edits.  Output: log_id, winning rule_id (or null), and the winner's
     categories, or the stored ones when no rule matches.
     """
     # The version table is small and feeds several parts of the index, so it

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens.functions.predicates import exclude_values, match_all, must_not, searchable_terms, terms
 from runlens.functions.records import normalised_address
 from runlens.operators import aggregate as agg
-from runlens.operators import graph, maintenance, messages, rule_history, rules, search, timeline
+from runlens.operators import graph, maintenance, messages, rule_history, rules, search, timeline, upkeep
 from runlens.plans import params as P
 from runlens.session import work_dir
 from runlens.sources import tables as T
@@ -486,6 +486,16 @@ def dedupe_stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_log_table(spark, dest)
 
 
+def maintain_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly upkeep of a stored log table: deletes excluded clients' logs and copies, merges small files.
+
+    Reports, per stored date, what changed.
+    """
+    table = work_dir(spark, "log_table")
+    T.write_log_table(_logs(spark, tables_dir), table)
+    return upkeep.maintain_logs(spark, table, T.read_excluded_clients(spark, T.table_path(tables_dir, "excluded_clients")))
+
+
 def relabel_stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: the log table with categories from the current rules, as a new table."""
     dest = work_dir(spark, "relabelled_logs")

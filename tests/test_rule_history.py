@@ -114,8 +114,8 @@ def test_rule_versions_match_direct_replay(spark, scale):
     assert got_rows == want_rows
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_label_with_rules_as_of_matches_direct_replay(spark, scale):
+@pytest.mark.parametrize(("scale", "days_earlier"), [("sf0.001", 0), ("odd", 0), ("sf0.001", 20)])
+def test_label_with_rules_as_of_matches_direct_replay(spark, scale, days_earlier):
     tables = data_dir(scale)
     rules, changes = _load(tables, "log_rules"), _load(tables, "rule_changes")
     versions = replayed_versions(rules, changes)
@@ -127,16 +127,23 @@ def test_label_with_rules_as_of_matches_direct_replay(spark, scale):
         if t is None:
             in_force = initial
         else:
-            in_force = [v for v in versions if v["valid_from"] <= t and (v["valid_to"] is None or t < v["valid_to"])]
+            t = log["stored_time"] = t - dt.timedelta(days=days_earlier)
+            in_force = [
+                v for v in versions
+                if (v["valid_from"] <= t or any(v is i for i in initial)) and (v["valid_to"] is None or t < v["valid_to"])
+            ]
         hits = [v["rule"] for v in in_force if _matches(v["rule"], log)]
         if hits:
             best = min(hits, key=_precedence)
             want[log["log_id"]] = (best["rule_id"], best["large_category"], best["medium_category"])
         else:
             want[log["log_id"]] = (None, log["large_category"], log["medium_category"])
+    logs = T.read_run_logs(spark, T.table_path(tables, "run_logs"))
+    logs = logs.withColumn("stored_time", F.col("stored_time") - F.make_dt_interval(F.lit(days_earlier)))
+    read = [f(spark, T.table_path(tables, n)) for f, n in ((T.read_rules, "log_rules"), (T.read_rule_changes, "rule_changes"))]
     got = {
         r["log_id"]: (r["rule_id"], r["large_category"], r["medium_category"])
-        for r in batch.label_with_rules_as_of(spark, tables).collect()
+        for r in rule_history.label_with_rules_as_of(logs, *read, P.RULES_SNAPSHOT_TIME).collect()
     }
     assert got == want
 
