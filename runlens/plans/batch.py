@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens.functions.predicates import exclude_values, match_all, must_not, searchable_terms, terms
 from runlens.functions.records import normalised_address
 from runlens.operators import aggregate as agg
-from runlens.operators import graph, maintenance, messages, rule_history, rules, search, timeline, upkeep
+from runlens.operators import graph, maintenance, messages, rule_history, rules, search, time_index, timeline, trend, upkeep
 from runlens.plans import params as P
 from runlens.session import work_dir
 from runlens.sources import tables as T
@@ -149,6 +149,20 @@ def slowest_runs_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("run_file", F.col("rank").cast("int"), "log_id", "run_sec")
 
 
+def files_during_long_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run files most often stored while each run of ten minutes or more was going on."""
+    logs, index = _logs(spark, tables_dir), work_dir(spark, "time_index")
+    time_index.block_totals(logs).write.parquet(index)
+    return time_index.files_during_long_runs(logs, spark.read.parquet(index), P.LONG_RUN_SECONDS, P.TOP_SIZE)
+
+
+def run_sec_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run file and stored date: median and 95th percentile of run time over seven days."""
+    table = work_dir(spark, "run_times")
+    trend.load_run_times(_logs(spark, tables_dir), table, "full")
+    return trend.run_time_trend(spark, table, {"p50": 0.5, "p95": 0.95})
+
+
 # ---------------------------------------------------------------- searches
 
 

@@ -37,6 +37,9 @@ RUN_GAP_SECONDS = 6 * 3600
 # A run saved, or a record delivered, more than this after it ran is late.
 LATE_SECONDS = 3600
 
+# Runs that take this long are checked for what else ran.
+LONG_RUN_SECONDS = 600
+
 TOP_SIZE = 10
 LIMIT_SIZE = 25
 PAGE_SIZE = 10
