@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens.functions.predicates import exclude_values, match_all, must_not, searchable_terms, terms
 from runlens.functions.records import normalised_address
 from runlens.operators import aggregate as agg
-from runlens.operators import graph, maintenance, messages, rule_history, rules, search, time_index, timeline, trend, upkeep
+from runlens.operators import graph, maintenance, messages, rule_history, rule_pruning, rules, search, time_index, timeline, trend, upkeep
 from runlens.plans import params as P
 from runlens.session import work_dir
 from runlens.sources import tables as T
@@ -396,6 +396,14 @@ def rule_removal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.rule_removal_impact(_logs(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def prune_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rules can go together while all logs keep their labels; the others form a new rule table."""
+    stored = _rules(spark, tables_dir)
+    judged = rule_pruning.prune_rules(_logs(spark, tables_dir), stored)
+    T.write_rule_table(stored.join(judged.where("not dropped"), "rule_id", "left_semi"), work_dir(spark, "pruned_rules"))
+    return judged
+
+
 def label_with_rules_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log labelled with the rules in force when it was saved."""
     changes = T.read_rule_changes(spark, T.table_path(tables_dir, "rule_changes"))
