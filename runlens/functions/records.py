@@ -76,6 +76,11 @@ def _validated(kind: Column, text: Column, key: str) -> tuple[Column, Column]:
     return val.isNotNull(), val
 
 
+def fits(kind: Column, text: Column, key: str) -> Column:
+    """Whether a JSON value of this type and text is well formed for a declared payload key."""
+    return F.coalesce(_validated(kind, text, key)[0], F.lit(False))
+
+
 def _date_value(kind: Column, text: Column, pattern: str) -> tuple[Column, Column]:
     """A date string of exactly the declared shape, read as UTC.
 

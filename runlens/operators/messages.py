@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schema as S
-from runlens.functions.records import stamp_stored_time, utc_date, with_decoded
+from runlens.functions.columns import with_computed
+from runlens.functions.records import fits, is_whole, parse_payload, stamp_stored_time, utc_date, with_decoded
 from runlens.operators.aggregate import sum_or_zero
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
@@ -172,3 +173,49 @@ def hourly_file_totals(records: DataFrame) -> DataFrame:
     return base.groupBy(F.date_trunc("hour", "run_time").alias("hour"), "run_file").agg(
         F.count(F.lit(1)).alias("records"), sum_or_zero("run_sec").alias("run_sec_total")
     )
+
+
+# What an undeclared field could be declared as, in order of preference, and a payload key of that type.
+DECLARABLE = {"integer": "run_sec", "date_seconds": "_datetime", "date_millis": "@timestamp", "keyword": "run_title"}
+# Beginnings of the type names that each count takes in.
+KINDS = {"strings": ["STRING"], "booleans": ["BOOLEAN"], "nested": ["OBJECT", "ARRAY"], "nulls": ["VOID"]}
+
+
+def undeclared_fields(messages: DataFrame) -> DataFrame:
+    """Every top-level payload key outside the schema: records that have it, by type, and what it could be declared as.
+
+    ``declare_as`` names the first declared type that takes every value that is
+    not null.  Payloads that are no JSON object are left out.  Records are reduced
+    to their keys and types before copies at one offset are dropped.
+    """
+    parsed = messages.select(*RECORD_KEY, parse_payload(F.col("value")).alias("__payload"))
+    objects = parsed.where(is_whole(F.col("__payload")) & F.schema_of_variant(F.try_variant_get("__payload", "$[0]", "variant")).startswith("OBJECT"))
+    items = F.try_variant_get("__payload", "$[0]", "map<string, variant>")
+    fields = objects.select(*RECORD_KEY, F.explode(items).alias("field", "__value"))
+    fields = fields.where(~F.col("field").isin(S.VALIDATION_ORDER))
+    read = fields.select(
+        *RECORD_KEY,
+        "field",
+        F.coalesce(F.schema_of_variant("__value"), F.lit("VOID")).alias("__kind"),
+        F.try_variant_get("__value", "$", "string").alias("__text"),
+    )
+    kind = F.col("__kind")
+    seen = {name: F.startswith(kind, F.lit(kinds[0])) | F.startswith(kind, F.lit(kinds[-1])) for name, kinds in KINDS.items()}
+    seen |= {name: fits(kind, F.col("__text"), key) for name, key in DECLARABLE.items()}
+    found = with_computed(read, seen).drop("__text", "__kind").distinct()
+    counted = found.groupBy("field").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(name).alias(name) for name in KINDS],
+        *[F.bool_and(F.when(~F.col("nulls"), F.col(name))).alias(name) for name in DECLARABLE],
+    )
+    others = sum((F.col(name) for name in KINDS), F.lit(0))
+    return counted.select(
+        "field",
+        "records",
+        "strings",
+        (F.col("records") - others).alias("numbers"),
+        "booleans",
+        "nested",
+        "nulls",
+        F.coalesce(*[F.when(F.col(name), name) for name in DECLARABLE]).alias("declare_as"),
+    )

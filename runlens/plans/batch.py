@@ -481,6 +481,11 @@ def reject_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def undeclared_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload keys that the schema does not declare, how often they occur and the type they could have."""
+    return messages.undeclared_fields(_messages(spark, tables_dir))
+
+
 # ------------------------------------------------------------- rewrites
 
 

@@ -103,6 +103,12 @@ def latest_run_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("run_file", "run_time", "run_title", "run_sec", "msg_partition", "msg_offset")
 
 
+def silent_file_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for run files that sent no record for over six hours, open ones included."""
+    active = _report(spark, tables_dir, live.active_times(P.RUN_GAP_SECONDS), "silent_files")
+    return live.silences(active, P.RUN_GAP_SECONDS)
+
+
 def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed ten-minute windows of runs per file, with a one-hour lateness allowance."""
     out = work_dir(spark, "window_counts")

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -146,6 +146,47 @@ LATEST_RUNS = Report(
 )
 
 
+# ------------------------------------------------------------- silences
+
+
+def _seconds(later: str, earlier: str) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)
+
+
+def active_times(silent_seconds: int) -> Report:
+    """Per run file, the stretches of time in which it never stayed silent for longer than ``silent_seconds``.
+
+    A late record extends, joins or adds a stretch, so the order of arrival does
+    not matter.  Records without a run file, refused ones included, have stretches
+    of their own: they show how far the topic has come.
+    """
+
+    def rows(new: DataFrame) -> DataFrame:
+        seen = decoded_distinct(new, ["msg_time", "run_file", "reject_reason"], distinct=False)
+        file = F.when(F.col("reject_reason").isNull(), F.col("run_file")).alias("run_file")
+        # Records of one such slot are never further apart than the limit.
+        slot = F.floor(F.unix_micros("msg_time") / F.lit(silent_seconds * 1_000_000))
+        slots = seen.groupBy(file, slot.alias("slot")).agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+        return slots.drop("slot")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        order = Window.partitionBy("run_file").orderBy("first", "last")
+        reached = parts.withColumn("reached", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        starts = F.coalesce(_seconds("first", "reached") > silent_seconds, F.lit(True)).cast("int")
+        numbered = reached.withColumn("starts", starts).withColumn("stretch", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy("run_file", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("stretch")
+
+    return Report("run_file string, first timestamp, last timestamp", rows, merge)
+
+
+def silences(active: DataFrame, silent_seconds: int) -> DataFrame:
+    """One alert per silence between the stretches of :func:`active_times`; ``resumed_at`` is null while it lasts."""
+    following = F.lead("first").over(Window.partitionBy("run_file").orderBy("first"))
+    alerts = active.withColumn("resumed_at", following).withColumn("now", active.agg(F.max("last")).scalar())
+    silent = F.col("resumed_at").isNotNull() | (_seconds("now", "last") > silent_seconds)
+    return alerts.where(F.col("run_file").isNotNull() & silent).select("run_file", F.col("last").alias("silent_from"), "resumed_at")
+
+
 # -------------------------------------------------------------- windows
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, run_file string, records bigint"
