@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from typing import Any
 
 import pandas as pd
@@ -23,15 +24,20 @@ JSON_TYPES = {
 }
 
 
+def _is_a(value: Any, kind: str) -> bool:
+    return isinstance(value, JSON_TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def schema_fault(value: Any, schema: dict, at: str = "$") -> str | None:
     """The first fault of a JSON value under a schema, or None.
 
-    Understands type, enum, required, properties, additionalProperties (true or
+    Understands type (one or a list), enum, required, properties, additionalProperties (true or
     false), items, minimum and maximum.
     """
-    wanted = schema.get("type")
-    if wanted and (not isinstance(value, JSON_TYPES[wanted]) or isinstance(value, bool) and wanted in ("integer", "number")):
-        return f"{at}: not of type {wanted}"
+    wanted = schema.get("type", [])
+    kinds = [wanted] if isinstance(wanted, str) else wanted
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the allowed values"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
@@ -52,6 +58,18 @@ def schema_fault(value: Any, schema: dict, at: str = "$") -> str | None:
     return None
 
 
+def _number(text: str) -> int | float:
+    """Equal numbers are written alike: 1.0 and 1e0 as 1."""
+    number = float(text)
+    if math.isinf(number):
+        raise ValueError("number out of range")
+    return int(number) if number.is_integer() and abs(number) < 2**53 else number
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def canonical_json(value: Any) -> str:
     """Sorted keys, no spare white space, characters as they are: one text for equal values."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
@@ -90,7 +108,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     one uses, or null), tool and arguments (JSON); ``results`` has conv_id,
     call_id, turn and content; ``schemas`` maps each tool to the schema of its
     arguments.  Of several rows with one id the one of the earliest turn counts.
-    Rows with a null conv_id or call_id cannot be linked and are left out.
+    Rows with a null conv_id or call_id cannot be linked and are left out; two
+    empty tables give no rows.  Arguments that are no JSON or nested too deeply are
+    written as text.
 
     Returns conv_id, call_id, depth, turn, status, fault and message.  Within a
     conversation, order by (depth, turn, call_id): parents come before the calls
@@ -107,7 +127,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         .select(*KEY, F.col("r.turn").alias("result_turn"), F.col("r.content").alias("content"), F.lit(True).alias("answered"))
     )
     ordered = first_calls.join(call_depths(first_calls), KEY).withColumn("called", F.lit(True))
-    linked = ordered.join(first_results, KEY, "full")
+    linked = ordered.join(first_results.hint("shuffle_hash"), KEY, "full")
 
     @F.pandas_udf("fault string, message string")
     def write(call_id: pd.Series, tool: pd.Series, arguments: pd.Series, content: pd.Series) -> pd.DataFrame:
@@ -135,10 +155,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
 
 def _written(schemas: dict, call_id: str, tool: str | None, arguments: str | None, content: str | None) -> tuple:
+    fault = None if tool in schemas else "unknown tool"
+    call = {"id": call_id, "tool": tool, "arguments": None, "result": content}
     try:
-        value = json.loads(arguments) if arguments is not None else None
+        if arguments is not None:
+            call["arguments"] = json.loads(arguments, parse_float=_number, parse_constant=_no_constant)
+        return fault or schema_fault(call["arguments"], schemas[tool]), canonical_json(call)
     except ValueError:
-        value, fault = arguments, "$: not JSON"
-    else:
-        fault = schema_fault(value, schemas[tool]) if tool in schemas else "unknown tool"
-    return fault, canonical_json({"id": call_id, "tool": tool, "arguments": value, "result": content})
+        fault = "$: not JSON"
+    except RecursionError:
+        fault = "$: nested too deeply"
+    return fault, canonical_json(call | {"arguments": arguments})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,10 +58,10 @@ def mine_rules(
 ) -> DataFrame:
     """Token combinations that foretell a verdict: (tokens, verdict, confidence, support).
 
-    ``labelled`` has url tokens and a verdict.  FP-growth keeps combinations in at
-    least ``min_support`` of the rows, which bounds their number, and in at least
-    ``min_rows`` rows; rules must reach ``min_confidence`` and beat the verdict's
-    overall share by ``min_lift``.
+    ``labelled`` has url tokens (or items, see ``merge_tokens``) and a verdict.
+    FP-growth keeps combinations in at least ``min_support`` of the rows and in at
+    least ``min_rows`` rows; rules must reach ``min_confidence`` and beat the
+    verdict's overall share by ``min_lift``.
     """
     support = min(1.0, max(min_support, min_rows / labelled.count()))
     label = F.concat(F.lit(LABEL_SIGN), F.col("verdict"))
@@ -77,11 +77,30 @@ def mine_rules(
     )
 
 
+def merge_tokens(labelled: DataFrame) -> DataFrame:
+    """(token, item): tokens that stand in exactly the same rows of ``labelled`` are one item.
+
+    They foretell the same, and a long url that many rows repeat would else make
+    every subset of its tokens frequent.  Items begin with their number of rows, so
+    the first in order is the rarest.
+    """
+    rows = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(20,0)").alias("row"))
+    places = rows.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows"))
+    first = F.min("token").over(Window.partitionBy("n", "rows"))
+    return places.select("token", F.format_string("%012d %s", "n", first).alias("item"))
+
+
+def with_items(token_sets: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` of ``token_sets`` that hold any item, with their ``items``."""
+    postings = token_sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    return postings.join(items, "token").groupBy("tokens").agg(F.collect_set("item").alias("items"))
+
+
 def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """The most confident rule for each distinct ``tokens`` that holds one: (tokens, mined).
 
-    Rules are indexed by one of their tokens, so a URL meets only rules that
-    share that token.  Ties go to the rule with more support, then to block.
+    Rules are indexed by their first token in order, the rarest of merged ones, so
+    a URL meets only rules that share it.  Ties go to the rule with more support, then to block.
     """
     index = rules.select(
         F.array_min("tokens").alias("token"),
@@ -114,7 +133,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], **min
     if labelled.isEmpty():
         judged = listed.withColumn("mined", F.expr("cast(null as struct<verdict: string, by: array<string>>)"))
     else:
-        mined = match_rules(tokens.select("tokens").distinct(), mine_rules(labelled, **mining))
+        items = merge_tokens(labelled)
+        baskets = labelled.join(with_items(labelled, items), "tokens").select(F.col("items").alias("tokens"), "verdict")
+        sets = with_items(tokens, items)
+        mined = match_rules(sets.select(F.col("items").alias("tokens")).distinct(), mine_rules(baskets, **mining))
+        mined = sets.join(mined.withColumnRenamed("tokens", "items"), "items").select("tokens", "mined")
         judged = listed.join(mined, "tokens", "left")
     return judged.select(
         "page_id",
@@ -122,5 +145,5 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], **min
         "path",
         "listed.rule",
         F.coalesce("listed.verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
-        F.when(F.col("listed").isNull(), F.col("mined.by")).alias("mined_tokens"),
+        F.when(F.col("listed").isNull(), F.transform("mined.by", lambda item: F.substring_index(item, " ", -1))).alias("mined_tokens"),
     )

@@ -71,3 +71,28 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {by_id[2, c]["status"] for c in "abc"} == {"circular"}
     assert by_id[3, "x"]["fault"] == "$.n: missing" and by_id[3, "y"]["fault"] == "unknown tool"
     assert by_id[3, "lost"]["status"] == "no_call"
+
+
+def test_a_long_url_on_many_labelled_pages_is_mined_quickly(spark):
+    long_url = "x://a.example/" + "/".join(f"word{i}" for i in range(40))
+    urls = [long_url] * 40 + [f"x://b{i % 7}.example/page" for i in range(160)] + ["x://new.example/word7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, "block" if i < 40 else "allow") for i in range(200)], "page_id long, verdict string")
+    found = {row["page_id"]: row for row in url_rules.judge_urls(pages, labels, URL_RULES).collect()}
+    # One word of the url is as telling as all of them.
+    assert {i for i, row in found.items() if row["verdict"] == "block"} == {*range(40), 200}
+    assert url_rules.judge_urls(pages.limit(0), labels, URL_RULES).count() == 0
+
+
+def test_odd_arguments_are_written_without_ending_the_job(spark):
+    schemas = {"t": {"type": ["object", "null"], "properties": {"n": {"type": "integer"}}}}
+    # Made-up arguments.
+    arguments = ['{"n": 1.0}', '{"n":1}', '{"n": 1e999}', "[" * 100_000, None, '{"n": NaN}', "3"]
+    calls = [("c", str(i), i, None, "t", text) for i, text in enumerate(arguments)]
+    calls = spark.createDataFrame(calls, "conv_id string, call_id string, turn int, parent_id string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id string, call_id string, turn int, content string")
+    found = {int(row["call_id"]): (row["fault"], json.loads(row["message"])["arguments"]) for row in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    assert found[0] == found[1] == (None, {"n": 1}) and found[4] == (None, None)
+    assert found[2] == ("$: not JSON", arguments[2]) and found[5] == ("$: not JSON", arguments[5])
+    assert found[3] == ("$: nested too deeply", arguments[3]) and found[6] == ("$: not of type object or null", 3)
+    assert tool_calls.link_tool_calls(calls.limit(0), results, schemas).count() == 0
