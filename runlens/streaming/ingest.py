@@ -27,6 +27,7 @@ from runlens import schema as S
 from runlens.functions.records import stamp_stored_time, with_decoded
 from runlens.operators.messages import RECORD_KEY, dedupe_redelivered, record_log_id, rejected_records
 from runlens.operators.rules import apply_winner_labels, build_rule_index, with_matched_rules
+from runlens.operators.upkeep import live_folders, read_live
 from runlens.sources.tables import read_log_table, read_messages, read_rules, write_log_table
 from runlens.streaming import source
 
@@ -127,9 +128,12 @@ def salvage_rejected(spark: SparkSession, messages_path: str, rules_path: str, o
     return read_log_table(spark, folder, extra).select(*S.STORED_LOG_COLUMNS, "dropped_fields")
 
 
-def read_stored(spark: SparkSession, output: str) -> DataFrame:
-    """The stored log table written by the ingest, under its columns."""
-    return read_log_table(spark, output, "msg_partition int, msg_offset bigint").select(*S.STORED_LOG_COLUMNS)
+def read_stored(spark: SparkSession, output: str, salvaged: bool = True) -> DataFrame:
+    """The stored log table as ingest and upkeep left it, with or without records that were refused first."""
+    folders = live_folders(spark, output)
+    if not salvaged:
+        folders = [folder for folder in folders if f"{BATCH_COLUMN}={SALVAGED}/" not in folder]
+    return read_live(spark, output, "msg_partition int, msg_offset bigint", folders).select(*S.STORED_LOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -145,14 +149,15 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 def read_progress(spark: SparkSession, output: str, quarantine: str, alerts: str) -> DataFrame:
     """Per topic partition: the next offset, and the rows of the three kept tables.
 
-    Reads no more of the tables than the record keys.
+    Reads no more of the tables than the record keys.  Salvaged records count as
+    refused until upkeep merges them with others.
     """
     parts = [
         table.select(
             *RECORD_KEY, *[F.lit(int(name == column)).alias(column) for column in ("stored", "rejected", "alerts")]
         )
         for name, table in {
-            "stored": read_stored(spark, output),
+            "stored": read_stored(spark, output, salvaged=False),
             "rejected": read_quarantine(spark, quarantine),
             "alerts": read_alerts(spark, alerts),
         }.items()

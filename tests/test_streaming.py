@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runlens import schema as S
 from runlens.operators import aggregate as agg
 from runlens.operators import messages as M
+from runlens.operators import upkeep
 from runlens.operators.rules import build_rule_index, with_matched_rules
 from runlens.plans import batch
 from runlens.plans import params as P
@@ -245,3 +246,24 @@ def test_kafka_rows_map_to_landed_records(spark):
     out = source.from_kafka_records(raw)
     assert out.schema == S.MESSAGE_SCHEMA
     assert tuple(out.first()) == (3, 17, dt.datetime(2021, 3, 1, 1, 2, 3), "/a.sh", '{"run_file": "/a.sh"}')
+
+
+def test_salvaged_records_count_once_and_upkeep_merges_micro_batches(spark, sf0001, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    land_in_parts(sf0001, landing, 6)
+    rules = T.table_path(sf0001, "log_rules")
+    out, quarantine, checkpoint, alerts = (f"{scratch_dir}/{name}" for name in ("logs", "q", "ck", "alerts"))
+    ingest.start_ingest_stream(source.message_stream(spark, landing, 1), rules, out, quarantine, checkpoint, alerts).awaitTermination()
+    before = rows_of(ingest.read_progress(spark, out, quarantine, alerts))
+    stored = ingest.read_stored(spark, out).count()
+    salvaged = ingest.salvage_rejected(spark, T.table_path(sf0001, "log_messages"), rules, out).count()
+    assert salvaged and ingest.read_stored(spark, out).count() == stored + salvaged
+    assert rows_of(ingest.read_progress(spark, out, quarantine, alerts)) == before
+
+    # The same rows in fewer files, except for runs that were sent more than once.
+    files = len(ingest.read_stored(spark, out).inputFiles())
+    none = spark.createDataFrame([], S.EXCLUDED_CLIENT_SCHEMA)
+    report = upkeep.maintain_logs(spark, out, none, "msg_partition int, msg_offset bigint").collect()
+    left = ingest.read_stored(spark, out)
+    assert left.count() == sum(row["docs_after"] for row in report) == stored + salvaged - sum(row["duplicates"] for row in report)
+    assert len(left.inputFiles()) == len(report) < files and left.where("msg_offset is null").isEmpty()
