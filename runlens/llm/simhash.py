@@ -90,7 +90,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFr
         placed = placed.unionByName(more)
     placed = placed.withColumnRenamed("col", "anchor")
     a, b = placed.withColumnRenamed("fingerprint", "a"), placed.withColumnRenamed("fingerprint", "b")
-    near = a.join(b, ["part", "anchor"]).where((F.col("a") < F.col("b")) & (F.expr("bit_count(a ^ b)") <= max_distance))
+    # Spark takes the copies for no larger than the fingerprints they come from, and would send them all to every executor.
+    near = a.hint("merge").join(b, ["part", "anchor"]).where((F.col("a") < F.col("b")) & (F.expr("bit_count(a ^ b)") <= max_distance))
     return near.select("a", "b").distinct()
 
 

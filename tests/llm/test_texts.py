@@ -126,6 +126,12 @@ def test_near_copies_equal_all_pairs(spark):
         assert {tuple(row) for row in simhash.close_fingerprints(frame, distance).collect()} == want
 
 
+def test_anchor_copies_are_never_broadcast(spark, capsys):
+    simhash.close_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copy_groups_of_odd_rows(spark):
     docs = spark.createDataFrame([(5, "A b c d", "", 0.0, 0), (3, "a  B c\td", "", 0.0, 0), (9, None, "", 0.0, 0), (8, "", "", 0.0, 0)], SCHEMA)
     groups = {row["doc_id"]: (row["fingerprint"], row["component_id"]) for row in simhash.near_duplicate_groups(docs).collect()}
