@@ -103,7 +103,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Copies share a fingerprint and are linked through it, not pair by pair.
     Null and empty texts have fingerprint zero and are linked like any other; a
     null doc_id is kept and never names a component.  An empty table gives no
-    rows; further columns are ignored.
+    rows; further columns are ignored.  No table with a row for each document or
+    fingerprint is broadcast, so the driver's memory does not grow with ``docs``.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "simhash")
@@ -111,11 +112,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = spark.read.parquet(folder)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = connected_components(close_fingerprints(distinct, max_distance), "a", "b")
-    labelled = distinct.join(links, distinct["fingerprint"] == links["node"], "left").select(
+    labelled = distinct.hint("merge").join(links, distinct["fingerprint"] == links["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    groups = labelled.hint("merge").join(smallest, "component").select("fingerprint", "component_id")
+    return prints.hint("merge").join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

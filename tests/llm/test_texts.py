@@ -132,6 +132,14 @@ def test_anchor_copies_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_and_their_groups_are_never_broadcast(spark, capsys):
+    groups = simhash.near_duplicate_groups(spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, None)], "doc_id long, text string"))
+    assert len(groups.collect()) == 3
+    groups.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copy_groups_of_odd_rows(spark):
     docs = spark.createDataFrame([(5, "A b c d", "", 0.0, 0), (3, "a  B c\td", "", 0.0, 0), (9, None, "", 0.0, 0), (8, "", "", 0.0, 0)], SCHEMA)
     groups = {row["doc_id"]: (row["fingerprint"], row["component_id"]) for row in simhash.near_duplicate_groups(docs).collect()}

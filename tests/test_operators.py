@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.predicates import between, must_not, searchable_terms, terms
 from runlens.operators import aggregate as agg
-from runlens.operators import maintenance, search
+from runlens.operators import graph, maintenance, search
 from runlens.operators.graph import connected_components
 from runlens.plans import batch
 from runlens.sources import tables as T
@@ -168,6 +168,29 @@ def test_a_long_chain_is_one_component(spark):
     assert tuple(found) == (1009, 0)
 
 
+def test_given_links_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(2, 1), (3, 2), (5, 5), (None, 7), (None, None)]
+    links = spark.createDataFrame(rows, "src long, dst long").mapInPandas(counted, "src long, dst long")
+    found = {tuple(row) for row in connected_components(links).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (5, 5), (7, 7)} and computed.value == len(rows)
+
+
+def test_links_and_nodes_are_never_broadcast(spark, capsys):
+    pairs = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for joined in (graph._link_larger(pairs), graph._link_smaller(pairs), connected_components(pairs, "a", "b")):
+        joined.collect()
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_small_groups_of_distinct_values_are_counted_exactly(spark):
     rows = [(g, v % (g % 40 + 1)) for g in range(500) for v in range(60)]
     counts = agg.distinct_per_group(spark.createDataFrame(rows, "g long, v long"), "g", "v", "n")
